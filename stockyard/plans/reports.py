@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import analytics as A
+from stockyard.operators import quality as Q
 from stockyard.operators.star import Star
 from stockyard.operators.views import SALES_VIEW_COLUMNS
+from stockyard.sources.tables import RawZone
 from stockyard.schemas import CUSTOMER_DIM_COLUMNS, DELIVERY_DIM_COLUMNS, ORDER_DIM_COLUMNS, PRODUCT_DIM_COLUMNS
 
 # The dashboard's filter selection used by the sliced reports.
@@ -186,3 +188,48 @@ def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
 def priority_sales(spark: SparkSession, root: str) -> DataFrame:
     star = Star.read(spark, root)
     return A.priority_sales(star.sales, star.product_dim)
+
+
+# Data quality ----------------------------------------------------------------------
+
+
+def _raw_and_dims(spark: SparkSession, root: str) -> tuple[RawZone, Star]:
+    zone = RawZone.read(spark, root)
+    return zone, Star.from_zone(zone)
+
+
+def null_report(spark: SparkSession, root: str) -> DataFrame:
+    zone, star = _raw_and_dims(spark, root)
+    tables = {**zone.by_name(), "order_dim": star.order_dim, "customer_dim": star.customer_dim,
+              "product_dim": star.product_dim, "delivery_dim": star.delivery_dim}
+    return Q.null_report(tables)
+
+
+def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    zone, star = _raw_and_dims(spark, root)
+    tables = {**zone.by_name(), "order_dim": star.order_dim, "customer_dim": star.customer_dim,
+              "product_dim": star.product_dim, "delivery_dim": star.delivery_dim}
+    return Q.duplicate_report(tables)
+
+
+def cast_report(spark: SparkSession, root: str) -> DataFrame:
+    zone = RawZone.read(spark, root)
+    return Q.cast_report(zone.orders, zone.deliveries)
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    star = Star.read(spark, root)
+    return Q.orphan_order_lines(star.order_dim, star.customer_dim, star.product_dim, star.delivery_dim)
+
+
+def dimension_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    star = Star.read(spark, root)
+    return Q.dimension_key_conflicts(star.customer_dim, star.product_dim)
+
+
+def file_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Q.file_arrival_audit(RawZone.read(spark, root).by_name())
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_arrival_report(RawZone.read(spark, root).deliveries)
