@@ -35,8 +35,8 @@ def order_dim(raw_orders: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def customer_select(raw_customers: DataFrame) -> DataFrame:
-    """Cleaned customer rows before deduplication."""
+def customer_select(raw_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned customer rows before deduplication, plus the raw columns named in ``keep``."""
     return raw_customers.select(
         F.col("customer_id"),
         C.sentence_case("customer_fname").alias("customer_fname"),
@@ -47,6 +47,7 @@ def customer_select(raw_customers: DataFrame) -> DataFrame:
         F.col("customer_county"),
         F.col("customer_zipcode"),
         C.customer_category("customer_segment").alias("customer_category"),
+        *[F.col(c) for c in keep],
     )
 
 
@@ -68,8 +69,9 @@ def product_dim(raw_products: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def delivery_select(raw_deliveries: DataFrame, keep_missing_dates: bool = False) -> DataFrame:
-    """Cleaned delivery rows before deduplication.
+def delivery_select(raw_deliveries: DataFrame, keep_missing_dates: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned delivery rows before deduplication, plus the raw columns named in ``keep``.
 
     Rows whose raw date text is NULL are dropped unless ``keep_missing_dates``;
     the filter tests the raw text, so empty or unparseable dates are kept and
@@ -85,6 +87,7 @@ def delivery_select(raw_deliveries: DataFrame, keep_missing_dates: bool = False)
         C.shipping_mode("shipping_mode").alias("shipping_mode"),
         C.is_late("late_delivery_risk").alias("is_late_delivery"),
         C.delivery_category("shipping_days").alias("delivery_category"),
+        *[F.col(c) for c in keep],
     )
 
 

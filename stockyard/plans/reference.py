@@ -27,8 +27,13 @@ def reference_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete statement of one report: shared definitions, then its SELECT."""
+    return with_star_schema(_read(name))
+
+
+def with_star_schema(body: str) -> str:
+    """Prefix a SELECT (which may start with its own WITH) by the shared definitions."""
     shared = "\n".join(line for line in _read(_SHARED).splitlines() if not line.startswith("--"))
-    body = _read(name).strip()
+    body = body.strip()
     if body[:4].upper() == "WITH":
         return f"WITH {shared},\n{body[4:].lstrip()}"
     return f"WITH {shared}\n{body}"
