@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import analytics as A
+from stockyard.operators import approx as X
 from stockyard.operators import quality as Q
+from stockyard.operators.prediction import late_delivery_model as late_model
+from stockyard.operators.segmentation import customer_rfm_clusters as customer_segments
 from stockyard.operators.star import Star
 from stockyard.operators.views import SALES_VIEW_COLUMNS
+from stockyard.schemas import (
+    CUSTOMER_DIM_COLUMNS, DELIVERY_DIM_COLUMNS, GRAIN, ORDER_DIM_COLUMNS, PRODUCT_DIM_COLUMNS,
+)
+from stockyard.session import join_path, run_folder
 from stockyard.sources.tables import RawZone
-from stockyard.schemas import CUSTOMER_DIM_COLUMNS, DELIVERY_DIM_COLUMNS, ORDER_DIM_COLUMNS, PRODUCT_DIM_COLUMNS
 
 # The dashboard's filter selection used by the sliced reports.
 DASHBOARD_SLICE = {
@@ -233,3 +239,32 @@ def file_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_arrival_report(RawZone.read(spark, root).deliveries)
+
+
+# Approximate, sampled and learned reports ------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_distinct_customers(Star.read(spark, root).sales)
+
+
+def approx_shipping_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_shipping_days_quantiles(Star.read(spark, root).delivery_dim)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_top_products(Star.read(spark, root).sales)
+
+
+def sampled_sales_estimate(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return X.sampled_sales_estimate(Star.read(spark, root).sales, GRAIN, fraction=0.1, seed=seed)
+
+
+def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return customer_segments(Star.read(spark, root).sales_view())
+
+
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    star = Star.read(spark, root)
+    sv = star.sales_view(keep=SALES_VIEW_COLUMNS + ("delivery_status", "payment_type"))
+    return late_model(star.delivery_view, sv, join_path(run_folder(spark, "late-delivery-model"), "pipeline"))
