@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from stockyard.operators.views import DELIVERY_MATCH, match_deliveries
 
-_ALL = Window.partitionBy()
+
+
+def _all_rows() -> Window:
+    """A window over every row of an (already small, aggregated) result."""
+    return Window.partitionBy()
 
 
 def _gross(c: str = "total_sales") -> Column:
@@ -69,7 +73,7 @@ def delivery_kpis(delivery_dim: DataFrame) -> DataFrame:
 
 def profit_share_by_segment(sales_view: DataFrame) -> DataFrame:
     per = sales_view.groupBy("customer_segment").agg(F.sum("net_profit").alias("net_profit"))
-    total = F.sum("net_profit").over(_ALL)
+    total = F.sum("net_profit").over(_all_rows())
     return per.select(
         "customer_segment",
         "net_profit",
@@ -269,8 +273,8 @@ def margin_by_category(sales_view: DataFrame) -> DataFrame:
         "gross_sales",
         "net_profit",
         "margin",
-        (F.col("margin") - F.avg("margin").over(_ALL)).alias("margin_gap"),
-        _ratio(F.col("gross_sales"), F.sum("gross_sales").over(_ALL)).alias("sales_share"),
+        (F.col("margin") - F.avg("margin").over(_all_rows())).alias("margin_gap"),
+        _ratio(F.col("gross_sales"), F.sum("gross_sales").over(_all_rows())).alias("sales_share"),
     )
 
 
