@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from stockyard.operators.views import DELIVERY_MATCH, match_deliveries
 
 
-
 def _all_rows() -> Window:
     """A window over every row of an (already small, aggregated) result."""
     return Window.partitionBy()
