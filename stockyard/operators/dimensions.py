@@ -21,6 +21,11 @@ from stockyard.functions import cleaning as C
 
 def order_dim(raw_orders: DataFrame) -> DataFrame:
     """Order lines with padded ids and defaults for missing measures."""
+    return order_select(raw_orders).distinct()
+
+
+def order_select(raw_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned order lines before deduplication, plus the raw columns named in ``keep``."""
     return raw_orders.select(
         C.pad_id("order_id").alias("order_id"),
         F.col("order_customer_id"),
@@ -32,7 +37,8 @@ def order_dim(raw_orders: DataFrame) -> DataFrame:
         C.with_default("payment_type", "Unknown", "string").alias("payment_type"),
         C.with_default("order_status", "Pending", "string").alias("order_status"),
         F.col("product_price"),
-    ).distinct()
+        *[F.col(c) for c in keep],
+    )
 
 
 def customer_select(raw_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -58,6 +64,11 @@ def customer_dim(raw_customers: DataFrame) -> DataFrame:
 
 def product_dim(raw_products: DataFrame) -> DataFrame:
     """Products with sentence-cased names and a priority flag."""
+    return product_select(raw_products).distinct()
+
+
+def product_select(raw_products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned product rows before deduplication, plus the raw columns named in ``keep``."""
     return raw_products.select(
         F.col("product_id"),
         C.sentence_case("product_name").alias("product_name"),
@@ -66,7 +77,8 @@ def product_dim(raw_products: DataFrame) -> DataFrame:
         F.col("category_id"),
         F.col("category_name"),
         C.product_priority("department_name").alias("product_priority"),
-    ).distinct()
+        *[F.col(c) for c in keep],
+    )
 
 
 def delivery_select(raw_deliveries: DataFrame, keep_missing_dates: bool = False,
@@ -96,6 +108,15 @@ def delivery_dim(raw_deliveries: DataFrame) -> DataFrame:
     return delivery_select(raw_deliveries).distinct()
 
 
+# Cleaned rows of each dimension before deduplication, keeping every raw row
+# (deliveries with a NULL raw date included) plus the raw columns asked for.
+DIMENSION_SELECTS = {
+    "order_dim": order_select,
+    "customer_dim": customer_select,
+    "delivery_dim": lambda raw, keep=(): delivery_select(raw, keep_missing_dates=True, keep=keep),
+    "product_dim": product_select,
+}
+
 DIMENSION_BUILDS = {
     "order_dim": ("raw_orders", order_dim),
     "customer_dim": ("raw_customers", customer_dim),
