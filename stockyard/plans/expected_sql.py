@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, for checking them against an independent engine.
+"""Expected results of the reports as plain SQL, to check them with an independent engine.
 
 Each report with a fixed answer has a ``sql/<report>.sql`` file holding its
 final SELECT; ``sql/star_schema.sql`` defines the dimensions, fact and views
@@ -20,12 +20,12 @@ def _read(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_names() -> list[str]:
-    """Reports that have reference SQL."""
+def expected_names() -> list[str]:
+    """Reports that have expected-result SQL."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != _SHARED)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete statement of one report: shared definitions, then its SELECT."""
     return with_star_schema(_read(name))
 

@@ -11,7 +11,7 @@ from stockyard.operators.prediction import delivery_units
 from stockyard.operators.star import Star
 from stockyard.operators.views import SALES_VIEW_COLUMNS
 from stockyard.plans import reports
-from stockyard.plans.reference import with_star_schema
+from stockyard.plans.expected_sql import with_star_schema
 
 ROOT = "sf0.01"
 
