@@ -59,21 +59,20 @@ def null_report(tables: Mapping[str, DataFrame], mark: float = 0.001) -> DataFra
 
 
 def duplicate_summary(name: str, df: DataFrame, key: Sequence[str], compare: Sequence[str]) -> DataFrame:
-    """Surplus whole-row copies (over ``compare``) and repeated values of ``key``."""
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    key_stats = per_key.agg(
+    """Surplus whole-row copies (over ``compare``) and repeated values of ``key``, in one scan.
+
+    Rows are first grouped by their whole value (with a copy count), which
+    is the distinct; the key's columns are among them, so a second grouping
+    of those few rows by key gives the rows per key.
+    """
+    copies = df.groupBy(*compare).agg(F.count(F.lit(1)).alias("_c"))
+    per_key = copies.groupBy(*key).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    return per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_n") - F.sum("_d"), F.lit(0)).cast("bigint").alias("surplus_rows"),
         F.count_if(F.col("_n") >= 2).cast("bigint").alias("repeated_keys"),
         F.coalesce(F.sum(F.when(F.col("_n") >= 2, F.col("_n"))), F.lit(0)).cast("bigint").alias("rows_on_repeated_keys"),
-    )
-    distinct_rows = df.select(*compare).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    return key_stats.join(distinct_rows, how="left").select(
-        F.lit(name).alias("table_name"),
-        "rows",
-        (F.col("rows") - F.col("_distinct")).alias("surplus_rows"),
-        "repeated_keys",
-        "rows_on_repeated_keys",
-    )
+    ).select(F.lit(name).alias("table_name"), "rows", "surplus_rows", "repeated_keys", "rows_on_repeated_keys")
 
 
 DUPLICATE_KEYS = {
