@@ -95,8 +95,7 @@ def aggregate_sales(orders: DataFrame, customers: DataFrame, products: DataFrame
     m = (F.col("_cn") * F.col("_pn") * F.col("_dn")).cast("bigint")
     qty = (F.col("_qty") * m).cast("bigint")
     return j.select(
-        *[F.col(c) for c in GRAIN[:10]],
-        F.col("order_status"),
+        *[F.col(c) for c in GRAIN],
         qty.alias("total_order_quantity"),
         (F.col("_sales") * m).cast("decimal(38,2)").alias("total_sales"),
         (F.col("_discount") * m).cast("decimal(38,6)").alias("total_discount_amount"),
