@@ -16,9 +16,9 @@ cheap and exact at any scale:
   grain group, so no aggregation follows the joins.
 
 The order side is reduced by a partial/final hash aggregate that collapses
-repeated lines map-side, and joined to deliveries on the order id first,
-which keeps hash partitioning on the order id for the largest join. The
-customer and product joins are plain equi-joins; adaptive execution picks
+repeated lines map-side, then joined to deliveries on the order id (the
+largest join, both sides growing with order volume), then to customers and
+products. All joins are plain equi-joins; adaptive execution picks
 broadcast or sort-merge from measured sizes and splits skewed keys (hot
 products, heavy customers).
 """
