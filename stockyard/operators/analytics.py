@@ -436,3 +436,21 @@ def drill_down(fact: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_g") == 0, "product").when(F.col("_g") == 1, "customer").otherwise("total")
     return rolled.select(level.alias("level"), "order_customer_id", "order_product_id", "units", "gross_sales")
+
+
+def late_rate_by_state(delivery_view: DataFrame, sales: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Late rate per customer country and state.
+
+    Each delivery row is paired with the distinct places (country, state) of
+    the customers of the sales behind it, so a delivery counts once per place.
+    """
+    places = customer_dim.select("customer_id", "customer_county", "customer_state").distinct()
+    keys = sales.select(*[fc for fc, _ in DELIVERY_MATCH], "order_customer_id").distinct()
+    placed = keys.join(places, keys["order_customer_id"] == places["customer_id"], "inner").select(
+        *[fc for fc, _ in DELIVERY_MATCH], "customer_county", "customer_state"
+    ).distinct()
+    pairs = match_deliveries(placed, delivery_view, "inner")
+    return pairs.groupBy("customer_county", "customer_state").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if("is_late_delivery").cast("bigint").alias("late"),
+    ).withColumn("late_rate", _ratio(F.col("late"), F.col("deliveries")))

@@ -268,3 +268,8 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     star = Star.read(spark, root)
     sv = star.sales_view(keep=SALES_VIEW_COLUMNS + ("delivery_status", "payment_type"))
     return late_model(star.delivery_view, sv, join_path(run_folder(spark, "late-delivery-model"), "pipeline"))
+
+
+def late_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
+    star = Star.read(spark, root)
+    return A.late_rate_by_state(star.delivery_view, star.sales, star.customer_dim)
