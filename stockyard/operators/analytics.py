@@ -187,7 +187,12 @@ def conflicting_deliveries(delivery_dim: DataFrame) -> DataFrame:
 
 
 def _pairs_with_deliveries(delivery_view: DataFrame, sales: DataFrame, attribute: str) -> DataFrame:
-    """Each delivery row paired with the distinct values of ``attribute`` among its matching sales rows."""
+    """Each delivery row paired with the distinct values of ``attribute`` among its matching sales rows.
+
+    Only delivery rows with a sale behind them can pair, so the delivery
+    dimension itself may be passed in place of the delivery view: the inner
+    match does the view's filtering.
+    """
     keys = sales.select(*[fc for fc, _ in DELIVERY_MATCH], attribute).distinct()
     return match_deliveries(keys, delivery_view, "inner")
 

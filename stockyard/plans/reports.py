@@ -133,12 +133,12 @@ def late_deliveries_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rate_by_mode_and_segment(spark: SparkSession, root: str) -> DataFrame:
     star = Star.read(spark, root)
-    return A.late_rate_by_mode_and_segment(star.delivery_view, star.sales)
+    return A.late_rate_by_mode_and_segment(star.delivery_dim, star.sales)
 
 
 def late_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     star = Star.read(spark, root)
-    return A.late_rate_by_category(star.delivery_view, star.sales_view(keep=_WITH_STATUS))
+    return A.late_rate_by_category(star.delivery_dim, star.sales_view(keep=_WITH_STATUS))
 
 
 def customer_sales_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -267,9 +267,9 @@ def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     star = Star.read(spark, root)
     sv = star.sales_view(keep=SALES_VIEW_COLUMNS + ("delivery_status", "payment_type"))
-    return late_model(star.delivery_view, sv, join_path(run_folder(spark, "late-delivery-model"), "pipeline"))
+    return late_model(star.delivery_dim, sv, join_path(run_folder(spark, "late-delivery-model"), "pipeline"))
 
 
 def late_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
     star = Star.read(spark, root)
-    return A.late_rate_by_state(star.delivery_view, star.sales, star.customer_dim)
+    return A.late_rate_by_state(star.delivery_dim, star.sales, star.customer_dim)
