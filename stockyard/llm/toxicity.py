@@ -50,7 +50,7 @@ def features(text: str | None, known: dict[str, float] | None = None) -> Counter
     return out
 
 
-def fit(examples: list[tuple[Counter[str], int]], least: int = 4, penalty: float = 1e-3, steps: int = 200) -> SeverityModel:
+def fit(examples: list[tuple[Counter[str], int]], least: int = 4, penalty: float = 2e-4, steps: int = 200) -> SeverityModel:
     """Fit weights and thresholds to ``(features, grade)`` pairs, grades from 0 without gaps.
 
     Features in fewer than ``least`` examples, or that lean to no grade by more
@@ -62,9 +62,7 @@ def fit(examples: list[tuple[Counter[str], int]], least: int = 4, penalty: float
     top = int(grades.max(initial=0))
     if top == 0:
         return SeverityModel({}, [])
-    # rare grades count as much as common ones
-    share = (1 / np.bincount(grades, minlength=top + 1).clip(1))[grades]
-    share /= share.sum()
+    share = np.full(len(grades), 1 / len(grades))
     seen = Counter(f for x, _ in examples for f in x)
     names = sorted(f for f, n in seen.items() if n >= least)
     place = {f: i for i, f in enumerate(names)}

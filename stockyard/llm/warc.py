@@ -103,7 +103,7 @@ def _archives(records: Iterator[bytes], folder: str) -> Iterator[tuple[str, int]
         packer = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_checksum=True)
         name, n = f"{uuid.uuid4().hex}.warc.zst", len(first)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{name}") as out:
+        with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             held = dictionary.as_bytes()
             out.write(struct.pack("<II", DICTIONARY_FRAME, len(held)) + held)
             for x in first:
@@ -127,7 +127,7 @@ def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
 def read_archive(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and content of each record of an archive, one at a time."""
     store, name = _file_system(path)
-    with store.open_input_stream(name) as source:
+    with store.open_input_stream(name, compression=None) as source:
         magic, size = struct.unpack("<II", source.read(8))
         if magic != DICTIONARY_FRAME:
             raise ValueError(f"{path} does not start with a dictionary frame")
