@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.samples import sampled
+
 SIGNS = 128
 #: Excess of cross-entropy over a language's mean, as a share of it, that any text may have.
 SLACK = 0.25
@@ -132,7 +134,7 @@ def learn(docs: DataFrame, most: int = 4_000) -> LanguageModels:
         own = counts["gram"].to_numpy(np.int64)[(counts["lang"] == lang).to_numpy()]
         log_seen[np.searchsorted(seen, own), i] = np.log(parts[lang][0])
     models = LanguageModels(languages, seen.astype(np.int32), log_seen.astype(np.float32), log_pair, log_left, np.full(len(languages), np.inf), np.zeros(len(languages)))
-    return _calibrated(models, docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return _calibrated(models, sampled(docs, "doc_id", most))
 
 
 def _calibrated(models: LanguageModels, docs: DataFrame) -> LanguageModels:

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.llm.samples import sampled
 from stockyard.session import checkpoint_root
 
 #: Vectors that the graph and the classifier are built on.
@@ -150,7 +151,7 @@ def nearest(vectors: DataFrame, queries: str, count: int = 5) -> DataFrame:
     clean = usable(vectors).checkpoint()
     first = clean.withColumn("n", F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))).where(F.col("n") <= count + 1)
     groups = first.groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("rep", F.col("ids")[0]).checkpoint()
-    sample = groups.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE).select("v").toPandas()["v"]
+    sample = sampled(groups, "rep", SAMPLE).select("rep", "v").toPandas().sort_values("rep")["v"]
     if not len(sample):
         return clean.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     router = train(units(np.stack(sample.to_list())))
