@@ -10,6 +10,7 @@ then finds its place from its rank among pieces of its length.
 from __future__ import annotations
 
 import json
+from struct import pack as packed
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,36 +24,44 @@ from stockyard.session import checkpoint_root
 #: Lengths over FINE tokens are planned as if rounded up to a multiple of GRAIN.
 GRAIN, FINE = 8, 16
 #: White-space separated words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordIds:
     """Token ids of texts as little-endian unsigned 32-bit numbers, remembered word by word.
 
-    For tokenizers whose tokens never span white space and that drop it.
+    For tokenizers that drop white space, ignore case and start a new token
+    between a letter and a comma or full stop.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer, self._known = Tokenizer.from_str(definition), {"": b""}
-
-    def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            known = self._known
-            try:
-                yield b"".join([known[w] for w in words])
-            except KeyError:
-                if len(known) > KNOWN_WORDS:
-                    known = self._known = {"": b""}
-                self._learn(list({w for w in words if w not in known}))
-                yield b"".join([self._known[w] for w in words])
-
-    def _learn(self, words: list[str]) -> None:
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4")
-        cuts = np.searchsorted([a for a, _ in found.offsets], starts)
-        self._known.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, cuts, cuts[1:]))
+        self._tokenizer, self._known = Tokenizer.from_str(definition), {b"": b""}
+        self._model = self._tokenizer.model
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        # bytes.lower() changes A-Z only; the tokenizer does the rest
+        words = [(text or "").encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        if len(self._known) > KNOWN_WORDS:
+            self._known = {b"": b""}
+        self._learn(set().union(*words).difference(self._known))
+        known = self._known
+        return [b"".join([known[w] for w in own]) for own in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        known, tokenize = self._known, self._model.tokenize
+        marked = {w for w in words if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
+        new = (words - marked | {w[:-1] for w in marked} | {b",", b"."}).difference(known)
+        plain = {w for w in new if w.isalpha()}  # only a-z: one word for the model, with nothing to normalise
+        for w in plain:
+            known[w] = packed(f"<{len(t := tokenize(w.decode()))}I", *[x.id for x in t])
+        mixed = list(new - plain)
+        text = [w.decode() for w in mixed]
+        starts = np.cumsum([0, *(len(w) + 1 for w in text)])
+        found = self._tokenizer.encode(" ".join(text), add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        cuts = (4 * np.searchsorted([a for a, _ in found.offsets], starts)).tolist()
+        known.update((w, ids[a:b]) for w, a, b in zip(mixed, cuts, cuts[1:]))
+        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1) -> DataFrame:
@@ -69,8 +78,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_i
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         word_ids = WordIds(definition.value)
         for x in batches:
-            for at in range(0, len(x), 256):
-                own = x[at : at + 256]
+            for at in range(0, len(x), 128):
+                own = x[at : at + 128]
                 rows = [
                     (doc, start // 4, len(part := ids[start : start + 4 * window]) // 4, len(ids) // 4, part)
                     for doc, ids in zip(own["doc_id"], (i + end for i in word_ids(own["text"].tolist())))
