@@ -8,7 +8,6 @@ fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,6 +62,7 @@ def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark resolves it to."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
