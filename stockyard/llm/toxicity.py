@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -50,29 +51,50 @@ def features(text: str | None, known: dict[str, float] | None = None) -> Counter
     return out
 
 
-def fit(examples: list[tuple[Counter[str], int]], least: int = 4, penalty: float = 2e-4, steps: int = 200) -> SeverityModel:
-    """Fit weights and thresholds to ``(features, grade)`` pairs, grades from 0 without gaps.
+@dataclass(frozen=True)
+class Examples:
+    """Feature counts of texts as one entry for each text (``row``) and feature (``col``), and the texts' grades."""
+
+    names: list[str]
+    row: np.ndarray
+    col: np.ndarray
+    count: np.ndarray
+    grades: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Iterable[tuple[str | None, int]]) -> Examples:
+        place: dict[str, int] = {}
+        cols, counts, grades = [np.empty(0, np.int32)], [np.empty(0, np.int32)], []
+        for text, grade in texts:
+            found = features(text)
+            cols.append(np.fromiter((place.setdefault(f, len(place)) for f in found), np.int32, len(found)))
+            counts.append(np.fromiter(found.values(), np.int32, len(found)))
+            grades.append(grade)
+        row = np.repeat(np.arange(len(grades), dtype=np.int32), [len(x) for x in cols[1:]])
+        return cls(list(place), row, np.concatenate(cols), np.concatenate(counts), np.array(grades, dtype=np.int64))
+
+
+def fit(examples: Examples, least: int = 4, penalty: float = 2e-4, steps: int = 200) -> SeverityModel:
+    """Fit weights and thresholds to examples with grades from 0 without gaps.
 
     Features in fewer than ``least`` examples, or that lean to no grade by more
     than ``CLEAR`` standard errors, are left out. An L1 penalty sets
     the weights of uninformative features to zero, so long harmless texts don't
     add up small errors. With one grade only, every text gets that grade.
     """
-    grades = np.array([g for _, g in examples], dtype=np.int64)
+    grades, names = examples.grades, examples.names
     top = int(grades.max(initial=0))
     if top == 0:
         return SeverityModel({}, [])
     share = np.full(len(grades), 1 / len(grades))
-    seen = Counter(f for x, _ in examples for f in x)
-    names = sorted(f for f, n in seen.items() if n >= least)
-    place = {f: i for i, f in enumerate(names)}
-    cells = np.array([(r, place[f], k) for r, (x, _) in enumerate(examples) for f, k in x.items() if f in place], dtype=np.int64).reshape(-1, 3)
-    pull = np.log1p(cells[:, 2]) * (share * (grades - share @ grades))[cells[:, 0]]
-    lean, noise = np.bincount(cells[:, 1], pull, len(names)), np.sqrt(np.bincount(cells[:, 1], pull**2, len(names)))
+    common = (np.bincount(examples.col, minlength=len(names)) >= least)[examples.col]
+    rows, cols, values = examples.row[common], examples.col[common], np.log1p(examples.count[common])
+    pull = values * (share * (grades - share @ grades))[rows]
+    lean, noise = np.bincount(cols, pull, len(names)), np.sqrt(np.bincount(cols, pull**2, len(names)))
     clear = np.flatnonzero(np.abs(lean) > CLEAR * noise)
-    cells = cells[np.isin(cells[:, 1], clear)]
-    rows, cols, values = cells[:, 0], np.searchsorted(clear, cells[:, 1]), np.log1p(cells[:, 2])
-    n, m = len(examples), len(clear)
+    kept = np.isin(cols, clear)
+    rows, cols, values = rows[kept], np.searchsorted(clear, cols[kept]), values[kept]
+    n, m = len(grades), len(clear)
     norms = np.bincount(cols, values**2 * share[rows], m) + 1e-3
     at_most = np.array([(grades <= k).mean() for k in range(top)]).clip(1e-6, 1 - 1e-6)
     cuts, w = np.log(at_most / (1 - at_most)), np.zeros(m)
@@ -96,21 +118,22 @@ def fit(examples: list[tuple[Counter[str], int]], least: int = 4, penalty: float
     return SeverityModel({names[i]: float(x) for i, x in zip(clear, w) if x}, [float(c) for c in cuts])
 
 
-def graded(examples: list[tuple[Counter[str], int]]) -> list[tuple[Counter[str], int]]:
+def graded(examples: Examples) -> Examples:
     """Split the grade 1 of examples labelled 0 or 1 into mild (1) and severe (2).
 
     A labelled text counts as severe when it holds more marked words than the
     median of those labelled 1: words that occur at least eight times as often
     in texts labelled 1 as in the others, each text counted once.
     """
-    toxic = [x for x, g in examples if g]
-    inside, outside = Counter(f for x in toxic for f in x), Counter(f for x, g in examples if not g for f in x)
-    ratio = max(1, len(examples) - len(toxic)) / max(1, len(toxic))
-    marked = {f for f, n in inside.items() if f[-1] != "*" and n >= 4 and n * ratio >= 8 * (outside[f] + 1)}
-    amount = [sum(n for f, n in x.items() if f in marked) for x in toxic]
-    middle = float(np.median(amount)) if amount else 0.0
-    split = iter(amount)
-    return [(x, 0 if not g else 2 if next(split) > middle else 1) for x, g in examples]
+    toxic, width = examples.grades == 1, len(examples.names)
+    inside = np.bincount(examples.col[toxic[examples.row]], minlength=width)
+    outside = np.bincount(examples.col, minlength=width) - inside
+    ratio = max(1, (~toxic).sum()) / max(1, toxic.sum())
+    words = np.array([not f.endswith("*") for f in examples.names], dtype=bool)
+    marked = (words & (inside >= 4) & (inside * ratio >= 8 * (outside + 1)))[examples.col]
+    amount = np.bincount(examples.row[marked], examples.count[marked], len(toxic))
+    middle = np.median(amount[toxic]) if toxic.any() else 0
+    return replace(examples, grades=toxic.astype(np.int64) + (toxic & (amount > middle)))
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> SeverityModel:
@@ -125,8 +148,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> SeverityMode
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
-    examples = sorted(((r.doc_id, int(r.toxic > 0), features(r.text)) for r in texts.toLocalIterator()), key=lambda x: (x[0], x[1], sorted(x[2].items())))
-    return fit(graded([(x, toxic) for _, toxic, x in examples]))
+    return fit(graded(Examples.of((r.text, int(r.toxic > 0)) for r in texts.toLocalIterator())))
 
 
 def with_severity(docs: DataFrame, model: SeverityModel, name: str = "toxicity") -> DataFrame:
