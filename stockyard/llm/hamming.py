@@ -94,7 +94,7 @@ def _searched(keyed: DataFrame, bits: int, most: int | None) -> DataFrame:
             keys, fps = keys[last:], fps[last:]
         yield _bucket_links(keys, fps, bits)
 
-    return keyed.repartition("key").sortWithinPartitions("key").mapInPandas(search, "key long, a long, b long")
+    return keyed.repartition("key").sortWithinPartitions("key", "fp").mapInPandas(search, "key long, a long, b long")
 
 
 def _bucket_links(keys: np.ndarray, fps: np.ndarray, bits: int) -> pd.DataFrame:
