@@ -50,12 +50,12 @@ def units(vectors: np.ndarray) -> np.ndarray:
 
 def neighbour_graph(unit: np.ndarray, degree: int = DEGREE) -> np.ndarray:
     """For each vector the ``degree`` nearest others."""
-    out = []
-    for at in range(0, len(unit), 1024):
-        near = unit[at : at + 1024] @ unit.T
-        near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
-        out.append(np.argpartition(-near, degree, axis=1)[:, :degree])
-    return np.concatenate(out)
+    out = np.empty((len(unit), degree), int)  # filled in place: slices of a block's ranking would keep all of it
+    for at in range(0, len(unit), 256):
+        near = -unit[at : at + 256] @ unit.T
+        near[np.arange(len(near)), at + np.arange(len(near))] = np.inf
+        out[at : at + 256] = np.argpartition(near, degree, axis=1)[:, :degree]
+    return out
 
 
 def balanced_partitions(unit: np.ndarray, near: np.ndarray, parts: int, draw: np.random.Generator) -> np.ndarray:
