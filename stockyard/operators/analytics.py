@@ -319,9 +319,6 @@ def category_growth_yoy(sales_view: DataFrame) -> DataFrame:
     return j.select("category_name", "ship_year", "gross_sales", "prior_sales", growth.alias("growth"))
 
 
-DISCOUNT_BANDS = (("none", None, 0.0), ("low", 0.0, 0.05), ("mid", 0.05, 0.15), ("high", 0.15, None))
-
-
 def discount_band(rate: Column) -> Column:
     """'none' at 0, then 'low' (0, 0.05), 'mid' [0.05, 0.15), 'high' from 0.15."""
     return (
@@ -409,12 +406,8 @@ def slice_sales(
     return out
 
 
-def filtered_kpis(sales_view: DataFrame, delivery_dim: DataFrame, **filters) -> DataFrame:
-    """Headline figures of one filter selection, with its distinct late orders.
-
-    ``sales_view`` must carry ``delivery_status`` to match deliveries.
-    """
-    kept = slice_sales(sales_view, **filters)
+def _with_late(sales_view: DataFrame, delivery_dim: DataFrame) -> DataFrame:
+    """Sales rows whose ``_l_delivery_id`` is set when a late delivery stands behind them."""
     late_keys = delivery_dim.where("is_late_delivery").select(
         *[F.col(dc).alias("_l_" + dc) for _, dc in DELIVERY_MATCH]
     ).distinct()
@@ -422,8 +415,15 @@ def filtered_kpis(sales_view: DataFrame, delivery_dim: DataFrame, **filters) ->
     for fc, dc in DELIVERY_MATCH:
         term = F.col(fc).eqNullSafe(F.col("_l_" + dc))
         cond = term if cond is None else cond & term
-    flagged = kept.join(late_keys, cond, "left")
-    return flagged.agg(
+    return sales_view.join(late_keys, cond, "left")
+
+
+def filtered_kpis(sales_view: DataFrame, delivery_dim: DataFrame, **filters) -> DataFrame:
+    """Headline figures of one filter selection, with its distinct late orders.
+
+    ``sales_view`` must carry ``delivery_status`` to match deliveries.
+    """
+    return _with_late(slice_sales(sales_view, **filters), delivery_dim).agg(
         _units().alias("units"),
         _gross().alias("gross_sales"),
         F.sum("net_profit").alias("net_profit"),
@@ -432,6 +432,42 @@ def filtered_kpis(sales_view: DataFrame, delivery_dim: DataFrame, **filters) ->
     )
 
 
+FILTERS = ("ship_year", "ship_quarter", "shipping_mode", "category_name")
+
+
+def dashboard_cube(sales_view: DataFrame, delivery_dim: DataFrame) -> DataFrame:
+    """The figures of ``filtered_kpis`` for every combination of values of every subset of the filters.
+
+    ``filters`` names the subset, joined by commas. Rows are first reduced to
+    one per order and filter values, then to one per order within each
+    subset, so distinct orders are plain counts.
+    """
+    measures = [F.sum("units").alias("units"), F.sum("gross_sales").alias("gross_sales"),
+                F.sum("net_profit").alias("net_profit"), F.max("late").alias("late")]
+    orders = _with_late(sales_view, delivery_dim).select(
+        *FILTERS, "order_id", F.col("total_order_quantity").alias("units"), F.col("total_sales").alias("gross_sales"),
+        "net_profit", F.col("_l_delivery_id").isNotNull().alias("late"),
+    ).groupBy(*FILTERS, "order_id").agg(*measures)
+    subsets = [[c for i, c in enumerate(FILTERS) if mask >> i & 1] for mask in range(2 ** len(FILTERS))]
+    types = {f.name: f.dataType for f in orders.schema.fields}
+    choices = F.array(*[
+        F.struct(F.lit(",".join(chosen)).alias("filters"),
+                 *[(F.col(c) if c in chosen else F.lit(None).cast(types[c])).alias(c) for c in FILTERS])
+        for chosen in subsets
+    ])
+    spread = orders.select(F.explode(choices).alias("_c"), "order_id", "units", "gross_sales", "net_profit", "late")
+    keys = ["filters", *FILTERS]
+    per_order = spread.select("_c.*", "order_id", "units", "gross_sales", "net_profit", "late").groupBy(
+        *keys, "order_id").agg(*measures)
+    return per_order.groupBy(*keys).agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+        _gross("gross_sales").alias("gross_sales"),
+        F.sum("net_profit").alias("net_profit"),
+        F.count("*").alias("orders"),
+        F.count_if("late").cast("bigint").alias("late_orders"),
+    )
+
+
 def drill_down(fact: DataFrame) -> DataFrame:
     """Grand total, customer subtotals and customer-by-product detail, labelled by level."""
     rolled = fact.rollup("order_customer_id", "order_product_id").agg(

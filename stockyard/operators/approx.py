@@ -1,8 +1,7 @@
 """Approximate and sampled reports for interactive dashboards at scale.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation; groups whose estimate is small are counted
-  exactly in a second, filtered pass, so small counts are never off.
+* Distinct counts use theta sketches, which hold small sets whole, so small
+  counts are never off and large ones have a relative error of about 1%.
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``)
   with accuracy 10,000, i.e. a rank error of at most n/10,000; the returned
   values are always values present in the data.
@@ -16,35 +15,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups whose estimate is below this are counted exactly as well.
-EXACT_BELOW = 1000
+from stockyard.session import checkpoint_root
 
+# Distinct values a sketch holds, as a power of two: counts up to there are exact, larger ones within about 1%.
+SKETCH_SIZE_LOG2 = 14
 
-def _any(conds):
-    return reduce(lambda a, b: a | b, conds)
 
-
-def approx_distinct_per_group(df: DataFrame, group: str, columns: dict[str, str], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct counts of ``columns`` (output name -> column) per ``group``."""
-    est = df.groupBy(group).agg(
-        *[F.approx_count_distinct(c, rsd).alias(name) for name, c in columns.items()]
-    )
-    small = est.where(_any([F.col(name) < EXACT_BELOW for name in columns])).select(
-        F.col(group).alias("_g")
-    )
-    exact = df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi").groupBy(group).agg(
-        *[F.count_distinct(c).alias("_x_" + name) for name, c in columns.items()]
-    )
-    j = est.join(exact.withColumnRenamed(group, "_xg"), est[group].eqNullSafe(F.col("_xg")), "left")
-    return j.select(
-        group,
-        *[F.coalesce(F.col("_x_" + name), F.col(name)).cast("double").alias(name) for name in columns],
-    )
+def approx_distinct_per_group(df: DataFrame, group: str, columns: dict[str, str]) -> DataFrame:
+    """Estimated distinct counts of ``columns`` (output name -> column) per ``group``, in one pass."""
+    return df.groupBy(group).agg(*[
+        F.theta_sketch_estimate(F.theta_sketch_agg(c, SKETCH_SIZE_LOG2)).cast("double").alias(name)
+        for name, c in columns.items()
+    ])
 
 
 def approx_distinct_customers(fact: DataFrame) -> DataFrame:
@@ -70,11 +56,12 @@ def approx_top_products(fact: DataFrame, report_share: float = 0.0075) -> DataFr
     """Products whose units are at least ``report_share`` of all units.
 
     The threshold sits between the must-report (1%) and must-not-report
-    (0.5%) shares. The total is a single scalar; per-product units are an
-    exact aggregate combined map-side.
+    (0.5%) shares. Per-product units are an exact aggregate combined
+    map-side and stored, so that the total, a single scalar, comes from them.
     """
-    per = fact.groupBy("order_product_id").agg(F.sum("total_order_quantity").alias("_units"))
-    total = fact.agg(F.sum("total_order_quantity")).collect()[0][0] or 0
+    checkpoint_root(fact.sparkSession)
+    per = fact.groupBy("order_product_id").agg(F.sum("total_order_quantity").alias("_units")).checkpoint()
+    total = per.agg(F.sum("_units")).collect()[0][0] or 0
     return per.where(F.col("_units") >= F.lit(report_share * total)).select(
         "order_product_id", F.col("_units").cast("double").alias("est_units")
     )

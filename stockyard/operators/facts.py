@@ -99,8 +99,9 @@ def aggregate_sales(orders: DataFrame, customers: DataFrame, products: DataFrame
         qty.alias("total_order_quantity"),
         (F.col("_sales") * m).cast("decimal(38,2)").alias("total_sales"),
         (F.col("_discount") * m).cast("decimal(38,6)").alias("total_discount_amount"),
-        (F.col("_rate_sum").cast("double") / F.col("_lines")).alias("avg_discount_rate"),
-        (F.col("_profit_sum").cast("double") / F.col("_lines")).alias("avg_profit_ratio"),
+        # divided as decimals, so that a mean of exactly 0.05 is 0.05
+        (F.col("_rate_sum") / F.col("_lines")).cast("double").alias("avg_discount_rate"),
+        (F.col("_profit_sum") / F.col("_lines")).cast("double").alias("avg_profit_ratio"),
         C.order_size(qty).alias("order_size_category"),
     ).select(*[c for c in FACT_COLUMNS if c != "fact_id"])
 

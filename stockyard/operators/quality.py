@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions import cleaning as C
@@ -148,9 +148,13 @@ def orphan_order_lines(order_dim: DataFrame, customer_dim: DataFrame, product_di
 
 
 def key_conflicts(name: str, dim: DataFrame, key: str) -> DataFrame:
-    """Per entity and attribute, the number of distinct values (NULL counting) when above one."""
+    """Per entity and attribute, the number of distinct values (NULL counting) when above one.
+
+    ``dim`` has distinct rows, so only entities with several of them can disagree.
+    """
     attrs = [c for c in dim.columns if c != key]
-    long = dim.select(
+    several = dim.groupBy(F.col(key).alias("_several")).agg(F.count("*").alias("_n")).where("_n > 1")
+    long = dim.join(several, F.col(key).eqNullSafe(F.col("_several")), "left_semi").select(
         F.col(key).alias("entity_id"),
         F.explode(F.array(*[
             F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attrs
@@ -173,19 +177,17 @@ def dimension_key_conflicts(customer_dim: DataFrame, product_dim: DataFrame) ->
 def file_arrival(name: str, raw: DataFrame) -> DataFrame:
     """Rows per landed file, and rows already sent in an earlier-landed file.
 
-    A row is re-sent when the same business values first landed earlier:
-    the earliest arrival per distinct row is found by an aggregate (not a
-    window), then joined back on the row values with NULLs equal.
+    A row is re-sent when the same business values first landed earlier.
+    Rows are counted per value and file first (map-side), and the earliest
+    arrival of a value is taken over those counts.
     """
     cols = business_columns(raw)
-    first = raw.groupBy(*cols).agg(F.min("landed_at").alias("_first"))
-    renamed = first.select(*[F.col(c).alias("_k_" + c) for c in cols], "_first")
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_k_" + c)) for c in cols])
-    j = raw.join(renamed, cond, "left")
-    return j.groupBy("source_file").agg(
+    counts = raw.groupBy(*cols, "source_file", "landed_at").agg(F.count("*").alias("_n"))
+    first = F.min("landed_at").over(Window.partitionBy(*cols))
+    return counts.withColumn("_first", first).groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("landed_at") > F.col("_first")).cast("bigint").alias("resent_rows"),
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("landed_at") > F.col("_first"), F.col("_n")).otherwise(0)).alias("resent_rows"),
     ).select(F.lit(name).alias("table_name"), "source_file", "landed_at", "rows", "resent_rows")
 
 
@@ -206,37 +208,3 @@ def late_arrival_report(raw_deliveries: DataFrame, late_after_days: int = 7) ->
         F.max(lag).alias("max_lag_days"),
         F.count_if(F.col("_ship").isNull()).cast("bigint").alias("unparsed_rows"),
     )
-
-
-def stage_counts(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows read, filtered and kept per source, and order rows lost to each join."""
-    from stockyard.operators.dimensions import DIMENSION_BUILDS
-
-    parts = []
-    for dim_name, (raw_name, _) in DIMENSION_BUILDS.items():
-        r = raw[raw_name]
-        filtered = F.count_if(F.col("shipping_date").isNull()) if raw_name == "raw_deliveries" else F.lit(0)
-        read = r.agg(F.count(F.lit(1)).alias("rows_read"), filtered.cast("bigint").alias("rows_filtered"))
-        kept = dims[dim_name].agg(F.count(F.lit(1)).alias("dimension_rows"))
-        parts.append(read.join(kept, how="left").select(
-            F.lit(raw_name).alias("source"),
-            F.explode(F.array(*[
-                F.struct(F.lit(m).alias("measure"), F.col(m).cast("bigint").alias("value"))
-                for m in ("rows_read", "rows_filtered", "dimension_rows")
-            ])).alias("_m"),
-        ).select("source", "_m.measure", "_m.value"))
-    flagged = join_partners(dims["order_dim"], dims["customer_dim"], dims["product_dim"], dims["delivery_dim"])
-    losses = flagged.agg(
-        F.count_if("no_customer").cast("bigint").alias("no_customer"),
-        F.count_if("no_product").cast("bigint").alias("no_product"),
-        F.count_if("no_delivery").cast("bigint").alias("no_delivery"),
-        F.count_if(~(F.col("no_customer") | F.col("no_product") | F.col("no_delivery"))).cast("bigint").alias("joined"),
-    )
-    parts.append(losses.select(
-        F.lit("order_dim").alias("source"),
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
-            for m in ("no_customer", "no_product", "no_delivery", "joined")
-        ])).alias("_m"),
-    ).select("source", "_m.measure", "_m.value"))
-    return _union(parts)

@@ -59,9 +59,13 @@ def _nearest(centroids: list[list[float]], dims: list[str]) -> Column:
     return choice
 
 
-def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int = 4, seed: int = 7,
-                       max_steps: int = 200) -> DataFrame:
-    """Assign each row a ``cluster`` in 0..k-1 that is a fixed point of k-means on ``dims``."""
+def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int = 4, seed: int = 7) -> DataFrame:
+    """Assign each row a ``cluster`` in 0..k-1 that is a fixed point of k-means on ``dims``.
+
+    A row moves only to a mean nearer than its own by more than 1e-9. Every
+    move lowers the total squared distance, so the steps end. With fewer
+    than ``k`` different points some clusters stay empty.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -70,30 +74,34 @@ def kmeans_fixed_point(points: DataFrame, dims: list[str], k: int = 4, seed: int
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
 
     assigned = points.withColumn("cluster", _nearest(centroids, dims)).checkpoint(eager=True)
-    for _ in range(max_steps):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(d).alias(d) for d in dims]).collect()
         found = {int(r["cluster"]): [r[d] for d in dims] for r in means}
         if len(found) < k:
             # Reseed an empty cluster with the point farthest from its centroid.
             far = assigned.withColumn("_gap", _gap(found, dims)).orderBy(F.desc("_gap")).limit(k - len(found))
-            extra = [[r[d] for d in dims] for r in far.collect()]
+            extra = [[r[d] for d in dims] for r in far.where(F.col("_gap") > 1e-18).collect()]
             for j in range(k):
-                if j not in found:
+                if j not in found and extra:
                     found[j] = extra.pop()
-        centroids = [found[j] for j in range(k)]
-        step = assigned.withColumn("_next", _nearest(centroids, dims))
-        changed = step.where(F.col("_next") != F.col("cluster")).limit(1).count()
-        assigned = step.select(*points.columns, F.col("_next").alias("cluster")).checkpoint(eager=True)
-        if changed == 0 and len(means) == k:
+        used = sorted(found)
+        nearest = F.element_at(F.array(*map(F.lit, used)), _nearest([found[j] for j in used], dims) + 1)
+        step = assigned.withColumn("_next", nearest)
+        nearer = F.sqrt(_gap(found, dims)) - F.sqrt(_gap(found, dims, "_next")) > 1e-9
+        moved = step.where(nearer).limit(1).count()
+        if not moved:
             break
+        assigned = step.select(*points.columns, F.when(nearer, F.col("_next")).otherwise(F.col("cluster")).alias("cluster")
+                               ).checkpoint(eager=True)
     return assigned.withColumn("cluster", F.col("cluster").cast("int"))
 
 
-def _gap(centroids: dict[int, list[float]], dims: list[str]) -> Column:
+def _gap(centroids: dict[int, list[float]], dims: list[str], cluster: str = "cluster") -> Column:
+    """Squared distance to the mean of the cluster named in a column."""
     cases = None
     for j, c in centroids.items():
         d = reduce(lambda a, b: a + b, [(F.col(x) - F.lit(float(c[i]))) ** 2 for i, x in enumerate(dims)])
-        cases = (F if cases is None else cases).when(F.col("cluster") == j, d)
+        cases = (F if cases is None else cases).when(F.col(cluster) == j, d)
     return cases
 
 

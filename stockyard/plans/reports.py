@@ -3,7 +3,8 @@
 Every function takes ``(spark, root)`` where ``root`` holds the raw tables
 as ``<table>.parquet``. The dimensions, fact and views are rebuilt from the
 whole raw tables inside the same plan, so Catalyst prunes what a report
-does not use.
+does not use. Reports on sales and deliveries also take an open warehouse,
+``Star.stored(spark, database)``, and then read its published tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.operators import analytics as A
 from stockyard.operators import approx as X
 from stockyard.operators import quality as Q
+from stockyard.operators.baskets import product_affinity as bought_together
 from stockyard.operators.prediction import late_delivery_model as late_model
 from stockyard.operators.segmentation import customer_rfm_clusters as customer_segments
 from stockyard.operators.star import Star
@@ -196,6 +198,15 @@ def priority_sales(spark: SparkSession, root: str) -> DataFrame:
     return A.priority_sales(star.sales, star.product_dim)
 
 
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return bought_together(Star.read(spark, root).sales)
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    star = Star.read(spark, root)
+    return A.dashboard_cube(star.sales_view(keep=_WITH_STATUS), star.delivery_dim)
+
+
 # Data quality ----------------------------------------------------------------------
 
 

@@ -8,6 +8,6 @@ FROM (
                    WHEN avg_discount_rate > 0 AND avg_discount_rate < 0.05 THEN 'low'
                    WHEN avg_discount_rate >= 0.05 AND avg_discount_rate < 0.15 THEN 'mid'
                    WHEN avg_discount_rate >= 0.15 THEN 'high' END AS discount_band
-    FROM sales_view_all
+    FROM (SELECT * REPLACE (round(avg_discount_rate, 12) AS avg_discount_rate) FROM sales_view_all) v
 ) b
 GROUP BY discount_band

@@ -61,5 +61,5 @@ def test_no_python_in_report_plans(spark, star):
 def test_fact_plan_has_no_aggregate_after_the_joins(star):
     """Inputs are reduced to grain level before joining, so the joins are not followed by a regrouping."""
     plan = star.sales._jdf.queryExecution().optimizedPlan().toString()
-    first_line = plan.splitlines()[0]
-    assert "Aggregate" not in first_line
+    above, *below = plan.split("Join")
+    assert len(below) == 3 and "Aggregate" not in above
