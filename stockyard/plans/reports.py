@@ -16,6 +16,7 @@ from stockyard.operators import approx as X
 from stockyard.operators import quality as Q
 from stockyard.operators.baskets import product_affinity as bought_together
 from stockyard.operators.prediction import late_delivery_model as late_model
+from stockyard.operators.prediction import score_deliveries
 from stockyard.operators.segmentation import customer_rfm_clusters as customer_segments
 from stockyard.operators.star import Star
 from stockyard.operators.views import SALES_VIEW_COLUMNS
@@ -275,10 +276,18 @@ def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
     return customer_segments(Star.read(spark, root).sales_view())
 
 
-def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+def late_delivery_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Held-out deliveries scored by a new model, which is stored in ``model_path`` or a fresh folder."""
     star = Star.read(spark, root)
     sv = star.sales_view(keep=SALES_VIEW_COLUMNS + ("delivery_status", "payment_type"))
-    return late_model(star.delivery_dim, sv, join_path(run_folder(spark, "late-delivery-model"), "pipeline"))
+    model_path = model_path or join_path(run_folder(spark, "late-delivery-model"), "pipeline")
+    return late_model(star.delivery_dim, sv, model_path)
+
+
+def late_delivery_scores(spark: SparkSession, root: str, records: DataFrame, model_path: str) -> DataFrame:
+    """Incoming raw delivery records with their risk of being late, by a stored model."""
+    star = Star.read(spark, root)
+    return score_deliveries(records, star.order_dim, star.customer_dim, star.product_dim, model_path)
 
 
 def late_rate_by_state(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,17 @@ def test_late_model_beats_mode_baseline(spark, root):
     big = test.groupby("mode").filter(lambda g: len(g) >= 500)
     calib = big.groupby("mode").apply(lambda g: abs(g["p_late"].mean() - g["label"].mean()), include_groups=False)
     assert (calib <= 0.05).all()
+
+
+def test_stored_model_scores_new_records(spark, root, scratch):
+    """Unknown orders and missing values get a score; days, status and risk play no part."""
+    reports.late_delivery_model(spark, root, f"{scratch}/model")
+    raw = spark.read.parquet(f"{root}/raw_deliveries.parquet").select("order_id", "shipping_date", "shipping_mode", "late_delivery_risk")
+    odd = spark.createDataFrame([(-5, None, None, 0), (-5, None, None, 1), (-6, "junk", "by mule", None)], raw.schema)
+    scored = reports.late_delivery_scores(spark, root, raw.unionByName(odd), f"{scratch}/model").toPandas()
+    assert len(scored) == raw.count() + 3 and scored["p_late"].between(0, 1).all()
+    assert scored.groupby(["order_id", "shipping_date", "shipping_mode"], dropna=False)["p_late"].nunique().max() == 1
+    known = scored[scored["late_delivery_risk"].isin([0, 1])]
+    late = known["late_delivery_risk"].to_numpy()
+    by_mode = known.groupby("shipping_mode", dropna=False)["late_delivery_risk"].transform("mean")
+    assert _auc(late, known["p_late"].to_numpy()) >= _auc(late, by_mode.to_numpy()) - 0.02
