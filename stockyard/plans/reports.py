@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.operators import analytics as A
 from stockyard.operators import approx as X
 from stockyard.operators import quality as Q
+from stockyard.operators.completeness import sales_completeness as completeness
 from stockyard.operators.baskets import product_affinity as bought_together
 from stockyard.operators.prediction import late_delivery_model as late_model
 from stockyard.operators.prediction import score_deliveries
@@ -105,6 +106,11 @@ def sales_trend(spark: SparkSession, root: str) -> DataFrame:
     return A.sales_trend(Star.read(spark, root).sales_view())
 
 
+def sales_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Each ship month's sales as they were known at each month end."""
+    return completeness(RawZone.read(spark, root)).select("ship_month", "as_of_month", "orders", "gross_sales", "final_share")
+
+
 def shipping_days_trend(spark: SparkSession, root: str) -> DataFrame:
     return A.shipping_days_trend(Star.read(spark, root).delivery_dim)
 
