@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -55,3 +56,14 @@ def test_ids_are_those_of_the_tokenizer(spark, scratch):
         assert r.doc_tokens == len(ids) and np.frombuffer(r.ids, "<u4").tolist() == ids[r.start : r.start + r.length]
     assert sum(r.length for r in pieces if r.doc_id < 100) == sum(len(want[i]) for i in range(len(texts)))
     assert packing.pack(packing.token_pieces(docs.limit(0), FILE)).count() == 0
+
+
+def test_remembered_words_give_the_ids_of_whole_texts():
+    """Random strings, made up from signs that tokenizers treat specially."""
+    draw, parts = random.Random(1), [*"aAbZé́ß \n\t\r\x0b\x00 ​　\x85.,!-'\"09_İſKﬁ中😀#@", "the ", "Hello, ", "don't "]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5_000)]
+    whole = Tokenizer.from_file(FILE)
+    with open(FILE, encoding="utf-8") as f:
+        found = packing.WordIds(f.read())(texts)
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
