@@ -29,6 +29,9 @@ SIMILARITY = 0.8
 BLOCKS = [sum(1 << i for i in range(64 * b // 5, 64 * (b + 1) // 5)) for b in range(5)]
 #: Characters that separate words besides white space; a line break ends the line.
 _SPACE = bytes(c if c == 10 or c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: A word's hash is a polynomial in an odd number, with a random coefficient for each byte.
+_BASE = np.uint64(0x5851F42D4C957F2D)
+_BYTES = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64)
 #: Each bit of a byte in a byte of its own.
 _LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8").ravel()
 #: Bytes of text that are fingerprinted at once.
@@ -40,20 +43,26 @@ def line_words(text: str | None) -> list[list[bytes]]:
     return [line.split() for line in (text or "").lower().encode("utf-8", "replace").translate(_SPACE).split(b"\n")]
 
 
+def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end, wherever in ``text`` they stand."""
+    powers = np.full(len(text), _BASE).cumprod()
+    sums = np.r_[np.uint64(0), (_BYTES[text] * powers).cumsum()]
+    inverse = np.full(len(text), pow(int(_BASE), -1, 1 << 64), np.uint64).cumprod()
+    words = (sums[ends] - sums[starts]) * inverse[starts]
+    for factor in (0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15):
+        words = (words ^ (words >> np.uint64(32))) * np.uint64(factor)
+    return words ^ (words >> np.uint64(32))
+
+
 def fingerprints(lines: list[bytes]) -> tuple[np.ndarray, list[str]]:
     """SimHash of each line, given as words joined by single spaces, and a sketch with one character for each word.
 
-    A word counts by its length and first eight bytes. Sketches show different
-    words as equal once in 128 times.
+    Every byte of a word counts. Sketches show different words as equal once in 32,768 times.
     """
-    text = np.frombuffer(b" " + b" ".join(lines) + b" " * 9, np.uint8)
-    gaps = np.flatnonzero(text[:-8] == 32)
-    starts, sizes = gaps[:-1] + 1, np.diff(gaps) - 1
-    words = np.lib.stride_tricks.sliding_window_view(text, 8)[starts].copy().view("<u8").ravel()
-    words &= np.uint64(0xFFFFFFFFFFFFFFFF) >> (8 * (8 - sizes.clip(max=8))).astype(np.uint64)
-    words = (words ^ sizes.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    words = (words ^ (words >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    words ^= words >> np.uint64(32)
+    text = np.frombuffer(b" " + b" ".join(lines) + b" ", np.uint8)
+    gaps = np.flatnonzero(text == 32)
+    starts = gaps[:-1] + 1
+    words = word_hashes(text, starts, gaps[1:])
     ends = np.cumsum([len(x) + 1 for x in lines])
     last = np.searchsorted(starts, ends)  # words up to each line's end
     first = np.r_[0, last[:-1]]
@@ -64,7 +73,7 @@ def fingerprints(lines: list[bytes]) -> tuple[np.ndarray, list[str]]:
     counts = np.add.reduceat(_LANES[words.view(np.uint8).reshape(-1, 8)], cuts, axis=0)
     ones = np.add.reduceat(counts.view(np.uint8).reshape(-1, 64), begin, axis=0, dtype=np.int32)
     bits = np.packbits(2 * ones > (last - first)[:, None], axis=1, bitorder="little").view("<u8").ravel()
-    signs = (words >> np.uint64(57)).astype(np.uint8).tobytes().decode("ascii")
+    signs = (0x1000 + (words >> np.uint64(49))).astype("<u4").tobytes().decode("utf-32-le")
     return bits, [signs[a:b] for a, b in zip(first, last)]
 
 

@@ -31,6 +31,15 @@ def test_fingerprints_match_a_plain_count():
         assert int(fp) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in alone) > len(alone))
 
 
+def test_long_words_differ_by_their_ends(spark, scratch):
+    numbers = [" ".join(str(1_700_000_000 + 97 * i + k * k) for k in range(8)) for i in range(20)]
+    numbers += ["международный международная международное международные международных", "международному международною международном международными междометие"]
+    docs = stored(documents(spark, numbers), scratch)
+    assert sorted(r.text for r in lines.without_repeated_lines(docs).collect()) == sorted(numbers)
+    bits, sketches = lines.fingerprints([x.encode() for x in numbers])
+    assert len(set(bits)) == len(set(sketches)) == len(numbers)
+
+
 def test_any_three_bits_leave_two_blocks():
     draw = np.random.default_rng(0)
     for _ in range(500):
