@@ -3,11 +3,13 @@
 Lines are normalised and given a SimHash of their words. Fingerprints that
 agree in two of five blocks of bits meet, which finds all that differ in up to
 three bits; a link counts if the lines' words also have a high edit similarity.
-Of each connected group of lines one occurrence stays.
+Of each connected group of lines one occurrence stays. Short lines repeat by
+chance, so their exact repeats go only from documents that keep no longer line.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -21,12 +23,14 @@ from stockyard.llm.components import components
 from stockyard.llm.hamming import linked
 from stockyard.session import checkpoint_root
 
-#: Shorter lines are left alone: they repeat by chance.
+#: Shorter lines are compared as a whole only, and stay beside longer ones.
 LEAST_WORDS = 5
 #: Share of the longer line's words that must survive the edits between two linked lines.
 SIMILARITY = 0.8
 #: Five blocks of bits. Three differing bits leave at least two blocks equal.
 BLOCKS = [sum(1 << i for i in range(64 * b // 5, 64 * (b + 1) // 5)) for b in range(5)]
+#: Letters of scripts that are written without spaces, from Thai to Khmer, kana and Han; each counts as a word.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 #: Characters that separate words besides white space; a line break ends the line.
 _SPACE = bytes(c if c == 10 or c > 127 or chr(c).isalnum() else 32 for c in range(256))
 #: A word's hash is a polynomial in an odd number, with a random coefficient for each byte.
@@ -40,7 +44,10 @@ CHUNK = 1 << 20
 
 def line_words(text: str | None) -> list[list[bytes]]:
     """The words of each line of a text, in lower case without ASCII punctuation."""
-    return [line.split() for line in (text or "").lower().encode("utf-8", "replace").translate(_SPACE).split(b"\n")]
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return [line.split() for line in text.encode("utf-8", "replace").translate(_SPACE).split(b"\n")]
 
 
 def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -78,31 +85,39 @@ def fingerprints(lines: list[bytes]) -> tuple[np.ndarray, list[str]]:
 
 
 def line_table(rows: DataFrame) -> DataFrame:
-    """``(row, doc_id, line, hash, fp, sketch)`` for each line of ``rows(row, doc_id, text)`` that is long enough."""
+    """``(row, doc_id, line, longs, hash, fp, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
+
+    ``longs`` counts the long lines of the text; short lines have no ``fp`` and ``sketch``.
+    """
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             held, size = [], 0
             for row, doc, text in zip(x["row"], x["doc_id"], x["text"]):
-                for i, words in enumerate(line_words(text)):
-                    if len(words) >= LEAST_WORDS:
-                        held.append((row, doc, i, b" ".join(words)))
-                        size += len(held[-1][3])
+                found = line_words(text)
+                longs = sum(len(words) >= LEAST_WORDS for words in found)
+                for i, words in enumerate(found):
+                    if words:
+                        held.append((row, doc, i, longs, len(words) >= LEAST_WORDS, b" ".join(words)))
+                        size += len(held[-1][-1])
                         if size > CHUNK:
                             yield _table(held)
                             held, size = [], 0
             if held:
                 yield _table(held)
 
-    return rows.mapInPandas(found, "row long, doc_id long, line int, hash long, fp long, sketch string")
+    return rows.mapInPandas(found, "row long, doc_id long, line int, longs int, hash long, fp long, sketch string")
 
 
 def _table(held: list[tuple]) -> pd.DataFrame:
-    row, doc, line, text = zip(*held)
-    bits, sketches = fingerprints(list(text))
-    hashes = np.array([xxhash.xxh64_intdigest(x) for x in text], np.uint64).view(np.int64)
-    out = pd.DataFrame({"row": row, "doc_id": doc, "line": line, "hash": hashes, "fp": bits.view(np.int64), "sketch": sketches})
-    return out.astype({"doc_id": "Int64"})
+    out = pd.DataFrame(held, columns=["row", "doc_id", "line", "longs", "long", "text"]).astype({"doc_id": "Int64"})
+    text, long = out.pop("text"), out.pop("long")
+    out["hash"] = np.array([xxhash.xxh64_intdigest(x) for x in text], np.uint64).view(np.int64)
+    out["fp"], out["sketch"] = pd.Series(pd.NA, out.index, "Int64"), None
+    if long.any():
+        bits, sketches = fingerprints(list(text[long]))
+        out.loc[long, "fp"], out.loc[long, "sketch"] = bits.view(np.int64), sketches
+    return out
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
@@ -115,7 +130,7 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     lines = line_table(rows).checkpoint()
     distinct = lines.groupBy("hash").agg(F.min("fp").alias("fp"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "line")).alias("first"))
     distinct = distinct.checkpoint()
-    bits = distinct.groupBy("fp").agg(F.min("hash").alias("hash"))  # one line stands for those with equal fingerprints
+    bits = distinct.where("fp IS NOT NULL").groupBy("fp").agg(F.min("hash").alias("hash"))  # one line stands for those with equal fingerprints
     near = linked(bits.select("fp"), 3, [BLOCKS[a] | BLOCKS[b] for a, b in combinations(range(5), 2)])
     between = (
         near.join(bits.select(F.col("fp").alias("a"), F.col("hash").alias("x")), "a")
@@ -128,8 +143,10 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     kept = placed.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("n"))
     # only lines that occur more than once, or have similar ones, can go
     again = placed.join(kept, "root").select("hash", kept["first"].alias("kept"))
-    gone = lines.select("row", "line", "hash").join(again, "hash").where("row <> kept.row OR line <> kept.line")
-    return gone.groupBy("row").agg(F.collect_list("line").alias("lines"))
+    own = lines.select("row", "line", "longs", "hash", F.col("sketch").isNull().alias("short"))
+    gone = own.join(again, "hash").where("row <> kept.row OR line <> kept.line").groupBy("row")
+    gone = gone.agg(F.expr("collect_list(line) FILTER (WHERE NOT short)").alias("long"), F.expr("collect_list(line) FILTER (WHERE short)").alias("short"), F.first("longs").alias("longs"))
+    return gone.select("row", F.when(F.size("long") == F.col("longs"), F.concat("long", "short")).otherwise(F.col("long")).alias("lines")).where("size(lines) > 0")
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:

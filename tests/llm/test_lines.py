@@ -22,6 +22,18 @@ def test_one_occurrence_of_equal_and_similar_lines_stays(spark, scratch):
     assert out[1].n_chars == len(out[1].text)
 
 
+def test_short_lines_go_from_documents_that_keep_no_longer_one(spark, scratch):
+    texts = ["\n".join([line(1), "All rights reserved.", line(2)]), "\n".join([line(2), "all rights reserved", line(1), "new here"]), "All rights reserved.", line(3) + "\nAll rights reserved."]
+    out = {r.doc_id: r.text for r in lines.without_repeated_lines(stored(documents(spark, texts), scratch)).collect()}
+    assert out == {0: texts[0], 1: "new here", 2: "", 3: texts[3]}
+
+
+def test_lines_without_spaces(spark, scratch):
+    texts = ["今日はとても良い天気です。\n" + line(1), line(2) + "\n今日はとても良い天気です。", line(3) + "\nวันนี้อากาศดีมาก", line(4) + "\nวันนี้อากาศดีมาก"]
+    out = {r.doc_id: r.text for r in lines.without_repeated_lines(stored(documents(spark, texts), scratch)).collect()}
+    assert out == {0: texts[0], 1: line(2), 2: texts[2], 3: line(4)}
+
+
 def test_fingerprints_match_a_plain_count():
     own = [b" ".join(w.encode() for w in words(s, n)) for s, n in [(1, 5), (2, 300), (3, 1), (4, 256)]]
     bits, sketches = lines.fingerprints(own)
