@@ -1,9 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
-Lines are normalised and given a SimHash of their words. Fingerprints that
-agree in two of five blocks of bits meet, which finds all that differ in up to
-three bits; a link counts if the lines' words also have a high edit similarity.
-Of each connected group of lines one occurrence stays. Short lines repeat by
+Lines are normalised, and linked if at most a fifth of the longer one's words
+are edited. Of each connected group of lines one occurrence stays. Short lines repeat by
 chance, so their exact repeats go only from documents that keep no longer line.
 """
 
@@ -11,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -20,15 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
-from stockyard.llm.hamming import linked
+from stockyard.llm.edits import index_words, similar
+from stockyard.llm.samples import sampled
 from stockyard.session import checkpoint_root
 
 #: Shorter lines are compared as a whole only, and stay beside longer ones.
 LEAST_WORDS = 5
-#: Share of the longer line's words that must survive the edits between two linked lines.
-SIMILARITY = 0.8
-#: Five blocks of bits. Three differing bits leave at least two blocks equal.
-BLOCKS = [sum(1 << i for i in range(64 * b // 5, 64 * (b + 1) // 5)) for b in range(5)]
 #: Letters of scripts that are written without spaces, from Thai to Khmer, kana and Han; each counts as a word.
 _UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 #: Characters that separate words besides white space; a line break ends the line.
@@ -36,8 +30,8 @@ _SPACE = bytes(c if c == 10 or c > 127 or chr(c).isalnum() else 32 for c in rang
 #: A word's hash is a polynomial in an odd number, with a random coefficient for each byte.
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _BYTES = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64)
-#: Each bit of a byte in a byte of its own.
-_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8").ravel()
+#: Documents that tell which words are common, and the classes of words that are counted there.
+SAMPLE, CLASSES = 2_000, 1 << 18
 #: Bytes of text that are fingerprinted at once.
 CHUNK = 1 << 20
 
@@ -61,34 +55,43 @@ def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return words ^ (words >> np.uint64(32))
 
 
-def fingerprints(lines: list[bytes]) -> tuple[np.ndarray, list[str]]:
-    """SimHash of each line, given as words joined by single spaces, and a sketch with one character for each word.
-
-    Every byte of a word counts. Sketches show different words as equal once in 32,768 times.
-    """
+def hashed_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of lines given as words joined by single spaces; each line's first place among them and its number of words."""
     text = np.frombuffer(b" " + b" ".join(lines) + b" ", np.uint8)
     gaps = np.flatnonzero(text == 32)
-    starts = gaps[:-1] + 1
-    words = word_hashes(text, starts, gaps[1:])
-    ends = np.cumsum([len(x) + 1 for x in lines])
-    last = np.searchsorted(starts, ends)  # words up to each line's end
-    first = np.r_[0, last[:-1]]
-    # bits are first counted in single bytes, eight to a number, over runs of up to 255 words
-    runs = -(-(last - first) // 255)
-    begin = np.cumsum(runs) - runs
-    cuts = np.repeat(first - 255 * begin, runs) + 255 * np.arange(runs.sum())
-    counts = np.add.reduceat(_LANES[words.view(np.uint8).reshape(-1, 8)], cuts, axis=0)
-    ones = np.add.reduceat(counts.view(np.uint8).reshape(-1, 64), begin, axis=0, dtype=np.int32)
-    bits = np.packbits(2 * ones > (last - first)[:, None], axis=1, bitorder="little").view("<u8").ravel()
+    ends = np.searchsorted(gaps, np.cumsum([len(x) + 1 for x in lines]))  # words up to each line's end
+    first = np.r_[0, ends[:-1]]
+    return word_hashes(text, gaps[:-1] + 1, gaps[1:]), first, ends - first
+
+
+def sketched(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> list[str]:
+    """One character for each word of each line. Different words look equal once in 32,768 times."""
     signs = (0x1000 + (words >> np.uint64(49))).astype("<u4").tobytes().decode("utf-32-le")
-    return bits, [signs[a:b] for a, b in zip(first, last)]
+    return [signs[a : a + n] for a, n in zip(first, sizes)]
+
+
+def common_words(rows: DataFrame) -> np.ndarray:
+    """Grades from 0 to 255 of how frequent each class of words is in a sample of ``rows(row, text)``."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for x in batches:
+            for text in x["text"]:
+                if own := [b" ".join(words) for words in line_words(text) if words]:
+                    classes, n = np.unique(hashed_words(own)[0] // np.uint64((1 << 64) // CLASSES), return_counts=True)
+                    yield pd.DataFrame({"class": classes.astype(np.int64), "n": n})
+
+    found = sampled(rows, "row", SAMPLE).select("text").mapInPandas(counted, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(CLASSES, np.uint8)
+    out[found["class"].to_numpy(np.int64)] = (8 * np.log2(found["n"].to_numpy(float))).clip(max=255)
+    return out
 
 
 def line_table(rows: DataFrame) -> DataFrame:
-    """``(row, doc_id, line, longs, hash, fp, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
+    """``(row, doc_id, line, longs, hash, n, s, t, keys, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
 
-    ``longs`` counts the long lines of the text; short lines have no ``fp`` and ``sketch``.
+    ``longs`` counts the long lines of the text; short lines have nulls after ``hash``.
     """
+    common = rows.sparkSession.sparkContext.broadcast(common_words(rows))
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
@@ -101,23 +104,24 @@ def line_table(rows: DataFrame) -> DataFrame:
                         held.append((row, doc, i, longs, len(words) >= LEAST_WORDS, b" ".join(words)))
                         size += len(held[-1][-1])
                         if size > CHUNK:
-                            yield _table(held)
+                            yield _table(held, common.value)
                             held, size = [], 0
             if held:
-                yield _table(held)
+                yield _table(held, common.value)
 
-    return rows.mapInPandas(found, "row long, doc_id long, line int, longs int, hash long, fp long, sketch string")
+    return rows.mapInPandas(found, "row long, doc_id long, line int, longs int, hash long, n int, s long, t long, keys array<int>, sketch string")
 
 
-def _table(held: list[tuple]) -> pd.DataFrame:
+def _table(held: list[tuple], common: np.ndarray) -> pd.DataFrame:
     out = pd.DataFrame(held, columns=["row", "doc_id", "line", "longs", "long", "text"]).astype({"doc_id": "Int64"})
     text, long = out.pop("text"), out.pop("long")
     out["hash"] = np.array([xxhash.xxh64_intdigest(x) for x in text], np.uint64).view(np.int64)
-    out["fp"], out["sketch"] = pd.Series(pd.NA, out.index, "Int64"), None
-    if long.any():
-        bits, sketches = fingerprints(list(text[long]))
-        out.loc[long, "fp"], out.loc[long, "sketch"] = bits.view(np.int64), sketches
-    return out
+    if not long.any():
+        return out.assign(n=None, s=None, t=None, keys=None, sketch=None)
+    words, first, sizes = hashed_words(list(text[long]))
+    keys, signs = index_words(words, first, sizes, common)
+    own = {"n": sizes, "s": signs[:, 0], "t": signs[:, 1], "keys": keys, "sketch": sketched(words, first, sizes)}
+    return out.join(pd.DataFrame(own, index=out.index[long]).astype({"n": "Int64", "s": "Int64", "t": "Int64"})).replace({"keys": {np.nan: None}, "sketch": {np.nan: None}})
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
@@ -128,36 +132,20 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     """
     checkpoint_root(rows.sparkSession)
     lines = line_table(rows).checkpoint()
-    distinct = lines.groupBy("hash").agg(F.min("fp").alias("fp"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "line")).alias("first"))
-    distinct = distinct.checkpoint()
-    bits = distinct.where("fp IS NOT NULL").groupBy("fp").agg(F.min("hash").alias("hash"))  # one line stands for those with equal fingerprints
-    near = linked(bits.select("fp"), 3, [BLOCKS[a] | BLOCKS[b] for a, b in combinations(range(5), 2)])
-    between = (
-        near.join(bits.select(F.col("fp").alias("a"), F.col("hash").alias("x")), "a")
-        .join(bits.select(F.col("fp").alias("b"), F.col("hash").alias("y")), "b")
-        .select("x", "y")
-    )
-    within = distinct.join(bits.withColumnRenamed("hash", "y"), "fp").where("hash <> y").select(F.col("hash").alias("x"), "y")
-    groups = components(_similar(between.unionByName(within).distinct().checkpoint(), lines)).withColumnRenamed("node", "hash")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "line")
+    distinct = lines.groupBy("hash").agg(F.min(order).alias("first"), *[F.first(c).alias(c) for c in ("n", "s", "t", "keys")]).checkpoint()
+    links = similar(distinct.where("n IS NOT NULL"), lines.where("n IS NOT NULL").select("hash", "sketch"))
+    groups = components(links).withColumnRenamed("node", "hash")
     placed = distinct.join(groups, "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     kept = placed.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("n"))
     # only lines that occur more than once, or have similar ones, can go
     again = placed.join(kept, "root").select("hash", kept["first"].alias("kept"))
-    own = lines.select("row", "line", "longs", "hash", F.col("sketch").isNull().alias("short"))
+    own = lines.select("row", "line", "longs", "hash", F.col("n").isNull().alias("short"))
     gone = own.join(again, "hash").where("row <> kept.row OR line <> kept.line").groupBy("row")
     gone = gone.agg(F.expr("collect_list(line) FILTER (WHERE NOT short)").alias("long"), F.expr("collect_list(line) FILTER (WHERE short)").alias("short"), F.first("longs").alias("longs"))
     return gone.select("row", F.when(F.size("long") == F.col("longs"), F.concat("long", "short")).otherwise(F.col("long")).alias("lines")).where("size(lines) > 0")
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs ``(x, y)`` of line hashes whose edit similarity by words is high enough, as links ``(a, b)``."""
-    wanted = pairs.select(F.col("x").alias("hash")).union(pairs.select("y")).distinct()
-    sketches = lines.select("hash", "sketch").join(wanted, "hash", "left_semi").groupBy("hash").agg(F.first("sketch").alias("sketch")).checkpoint()
-    both = pairs.join(sketches.toDF("x", "s"), "x").join(sketches.toDF("y", "t"), "y")
-    longer = F.greatest(F.length("s"), F.length("t"))
-    return both.where(F.levenshtein("s", "t") <= (1 - SIMILARITY) * longer).select(F.col("x").alias("a"), F.col("y").alias("b"))
-
-
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines removed from ``text`` and ``n_chars`` brought up to date.
 

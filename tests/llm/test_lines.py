@@ -1,7 +1,7 @@
 import numpy as np
 from tables import documents, odd_documents, stored, words
 
-from stockyard.llm import lines
+from stockyard.llm import edits, lines
 
 
 def line(seed, n=40):
@@ -34,13 +34,50 @@ def test_lines_without_spaces(spark, scratch):
     assert out == {0: texts[0], 1: line(2), 2: texts[2], 3: line(4)}
 
 
-def test_fingerprints_match_a_plain_count():
-    own = [b" ".join(w.encode() for w in words(s, n)) for s, n in [(1, 5), (2, 300), (3, 1), (4, 256)]]
-    bits, sketches = lines.fingerprints(own)
-    for text, fp, sketch in zip(own, bits, sketches):
-        alone = [int(lines.fingerprints([w])[0][0]) for w in text.split()]
-        assert len(sketch) == len(alone)
-        assert int(fp) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in alone) > len(alone))
+def distance(x, y):
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def edited(own, seed, edits):
+    """``own`` with words replaced, removed and added at random places."""
+    draw, own = np.random.default_rng(seed), list(own)
+    for k in range(edits):
+        at = int(draw.integers(len(own)))
+        own[at : at + int(draw.integers(2))] = [f"new{seed}x{k}"] * int(draw.integers(2))
+    return own
+
+
+def test_index_finds_every_pair_within_the_edits_allowed():
+    """Also when all words come from a small vocabulary, and whatever counts as common."""
+    draw = np.random.default_rng(1)
+    for seed in range(600):
+        n = (5, 9, 10, 20, 30, 100, 300)[seed % 7]
+        x = words(seed, n, 20 if seed % 2 else 5000)
+        y = edited(x, seed, n // 5)
+        if len(y) < lines.LEAST_WORDS or (d := distance(x, y)) > max(len(x), len(y)) // 5:
+            continue
+        hashes, first, sizes = lines.hashed_words([" ".join(x).encode(), " ".join(y).encode()])
+        keys, signs = edits.index_words(hashes, first, sizes, draw.integers(256, size=lines.CLASSES).astype(np.uint8))
+        assert np.intersect1d(*keys).size and len(keys[0]) <= len(x) // 5 + 1
+        assert edits._possible(sizes[:1], sizes[1:], signs[:1].view(np.uint64), signs[1:].view(np.uint64)).all()
+        sketches = [np.frombuffer(s.encode("utf-32-le"), np.uint32) for s in lines.sketched(hashes, first, sizes)]
+        assert edits._overlapping(sketches[0], sketches).all()
+        assert edits.distances(sketches[0], [sketches[1], sketches[0]]).tolist() == [d, 0]
+
+
+def test_lines_with_a_fifth_of_their_words_replaced(spark, scratch):
+    own, texts = [words(i, n, 5000) for n in (12, 22, 32) for i in range(20)], []
+    for k, x in enumerate(own):
+        at = np.random.default_rng(k).choice(len(x), len(x) // 5, replace=False)
+        texts.append(" ".join(f"new{k}x{i}" if i in at else w for i, w in enumerate(x)))
+    docs = stored(documents(spark, [" ".join(x) for x in own] + texts), scratch)
+    out = {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}
+    assert all(out[i] == " ".join(x) and out[len(own) + i] == "" for i, x in enumerate(own))
 
 
 def test_long_words_differ_by_their_ends(spark, scratch):
@@ -48,16 +85,8 @@ def test_long_words_differ_by_their_ends(spark, scratch):
     numbers += ["международный международная международное международные международных", "международному международною международном международными междометие"]
     docs = stored(documents(spark, numbers), scratch)
     assert sorted(r.text for r in lines.without_repeated_lines(docs).collect()) == sorted(numbers)
-    bits, sketches = lines.fingerprints([x.encode() for x in numbers])
-    assert len(set(bits)) == len(set(sketches)) == len(numbers)
-
-
-def test_any_three_bits_leave_two_blocks():
-    draw = np.random.default_rng(0)
-    for _ in range(500):
-        changed = sum(1 << int(b) for b in draw.choice(64, 3, replace=False))
-        assert sum(block & changed == 0 for block in lines.BLOCKS) >= 2
-    assert sum(lines.BLOCKS) == 2**64 - 1
+    hashes, first, sizes = lines.hashed_words([x.encode() for x in numbers])
+    assert len(set(hashes)) == len(set(" ".join(numbers).split())) and len(set(lines.sketched(hashes, first, sizes))) == len(numbers)
 
 
 def test_odd_rows(spark, scratch):
