@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.samples import sampled
+from stockyard.session import checkpoint_root
 
 SIGNS = 128
 #: Excess of cross-entropy over a language's mean, as a share of it, that any text may have.
 SLACK = 0.25
-#: Short texts vary more: they may exceed that like all but this share of the calibration texts, scaled by length.
+#: Short texts vary more: they may exceed that like all but this share of the language's texts, scaled by length.
 REJECTED = 0.001
 
 
@@ -118,8 +119,8 @@ def kneser_ney(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def learn(docs: DataFrame, most: int = 4_000) -> LanguageModels:
     """Models of all languages in ``docs(doc_id, lang, text)``, rows without a language left out.
 
-    Rejection and scores are calibrated on at most ``most`` of these texts,
-    chosen by a hash of their id.
+    Each language's limits of rejection come from all its texts. Scores are
+    calibrated on at most ``most`` texts, chosen by a hash of their id.
     """
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = count_trigrams(docs).toPandas().sort_values(["lang", "gram"])
@@ -134,20 +135,37 @@ def learn(docs: DataFrame, most: int = 4_000) -> LanguageModels:
         own = counts["gram"].to_numpy(np.int64)[(counts["lang"] == lang).to_numpy()]
         log_seen[np.searchsorted(seen, own), i] = np.log(parts[lang][0])
     models = LanguageModels(languages, seen.astype(np.int32), log_seen.astype(np.float32), log_pair, log_left, np.full(len(languages), np.inf), np.zeros(len(languages)))
-    return _calibrated(models, sampled(docs, "doc_id", most))
+    return _calibrated(_limited(models, docs), sampled(docs, "doc_id", most))
+
+
+def _limited(models: LanguageModels, docs: DataFrame) -> LanguageModels:
+    """``models`` with the mean and spread of the cross-entropy of each language's texts."""
+    checkpoint_root(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place = {lang: i for i, lang in enumerate(shared.value.languages)}
+        for x in batches:
+            grams = [(lang, g) for lang, text in zip(x["lang"], x["text"]) if len(g := trigrams(text))]
+            yield pd.DataFrame([(lang, shared.value.entropies(g)[place[lang]], np.sqrt(len(g))) for lang, g in grams], columns=["lang", "h", "root"])
+
+    found = docs.select("lang", "text").mapInPandas(scored, "lang string, h double, root double").checkpoint()
+    means = found.groupBy("lang").agg(F.avg("h").alias("usual"))
+    excess = F.greatest(F.lit(0.0), F.col("h") - F.col("usual")) * F.col("root")
+    limits = found.join(F.broadcast(means), "lang").groupBy("lang").agg(F.first("usual").alias("usual"), F.percentile_approx(excess, 1 - REJECTED, 100_000).alias("spread"))
+    limits = limits.toPandas().set_index("lang").loc[models.languages]
+    return replace(models, usual=limits["usual"].to_numpy(float), spread=limits["spread"].to_numpy(float))
 
 
 def _calibrated(models: LanguageModels, docs: DataFrame) -> LanguageModels:
-    own, margins = [[] for _ in models.languages], []
+    """``models`` with the sharpness of scores that suits the texts best."""
+    margins = []
     for row in docs.select("lang", "text").toLocalIterator():
         if len(grams := trigrams(row.text)):
             h, i = models.entropies(grams), models.languages.index(row.lang)
-            own[i].append((h[i], np.sqrt(len(grams))))
             margins.append(np.sqrt(len(grams)) * (h - h[i]))
-    usual = np.array([np.mean([h for h, _ in x]) if x else np.inf for x in own])
-    spread = np.array([np.quantile([max(0.0, h - u) * root for h, root in x], 1 - REJECTED) if x else 0.0 for x, u in zip(own, usual)])
     loss = lambda s: np.mean([np.log(np.exp(np.clip(-s * m, -500, 500)).sum()) for m in margins]) if margins else 0.0
-    return replace(models, usual=usual, spread=spread, sharpness=min((0.25, 0.5, 1.0, 2.0, 4.0), key=loss))
+    return replace(models, sharpness=min((0.25, 0.5, 1.0, 2.0, 4.0), key=loss))
 
 
 def with_language(docs: DataFrame, models: LanguageModels, name: str = "language") -> DataFrame:

@@ -33,6 +33,14 @@ def test_held_out_texts(models):
     assert models.identify(None)[:2] == (None, 0.0) and models.identify("12 !?")[0] is None
 
 
+def test_languages_outside_the_sample_reject_too(spark):
+    docs = documents(spark, [text("aa", i, 40) for i in range(60)], lang="aa").union(documents(spark, [text("cc", i, 40) for i in range(2)], lang="cc", first=100))
+    found = language.learn(docs, most=1)
+    assert np.isfinite(found.usual).all()
+    assert found.identify(text("cc", 9, 40))[3]
+    assert found.identify("щщщщ ъъъъ ыщыщ ъыъщ")[::3] == ("cc", False)
+
+
 def test_probabilities_sum_to_one(spark):
     counts = {r.gram: r.n for r in language.count_trigrams(documents(spark, ["abc abd", "abc", None, "b"])).collect()}
     assert sum(counts.values()) == sum(len(language.trigrams(t)) for t in ["abc abd", "abc", "b"])
