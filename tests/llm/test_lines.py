@@ -80,6 +80,15 @@ def test_lines_with_a_fifth_of_their_words_replaced(spark, scratch):
     assert all(out[i] == " ".join(x) and out[len(own) + i] == "" for i, x in enumerate(own))
 
 
+def test_same_words_in_other_orders(spark, scratch):
+    """Many lines share all their words, but only one edit leads from each first half to its partner."""
+    menu = words(5, 12, 5000)
+    orders = [list(np.random.default_rng(i).permutation(menu)) for i in range(40)]
+    texts = [" ".join(x) for x in orders] + [" ".join([*x[:-1], f"new{i}"]) for i, x in enumerate(orders)]
+    out = {r.doc_id: r.text for r in lines.without_repeated_lines(stored(documents(spark, texts), scratch)).collect()}
+    assert all(out[i] == texts[i] and out[40 + i] == "" for i in range(40))
+
+
 def test_long_words_differ_by_their_ends(spark, scratch):
     numbers = [" ".join(str(1_700_000_000 + 97 * i + k * k) for k in range(8)) for i in range(20)]
     numbers += ["международный международная международное международные международных", "международному международною международном международными междометие"]
