@@ -71,7 +71,7 @@ def test_index_finds_every_pair_within_the_edits_allowed():
 
 
 def test_lines_with_a_fifth_of_their_words_replaced(spark, scratch):
-    own, texts = [words(i, n, 5000) for n in (12, 22, 32) for i in range(20)], []
+    own, texts = [words(i, n, 5000) for n in (5, 10, 20, 30) for i in range(20)], []
     for k, x in enumerate(own):
         at = np.random.default_rng(k).choice(len(x), len(x) // 5, replace=False)
         texts.append(" ".join(f"new{k}x{i}" if i in at else w for i, w in enumerate(x)))
