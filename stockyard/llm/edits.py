@@ -1,10 +1,10 @@
-"""Links between lines that differ in few words.
+"""Links between lines that differ in few words, found over blocks of a SimHash.
 
-Two lines are similar if one becomes the other by inserting, deleting or
-replacing at most a fifth as many words as the longer one has. Such lines share
-one of the rarest words of each, if the number of words looked at is one more
-than the edits allowed. Lines are indexed by these words, so that every similar
-pair meets. What counts as rare only matters for speed.
+Two lines are similar if one becomes the other by inserting, deleting or replacing
+at most a tenth as many words as the longer one has. The fingerprint of a line has
+blocks of 64 bits, and every word votes on the bits of one block alone. So an edit
+changes at most two blocks, and with three blocks more than edits some almost
+always stay as they are. Lines that share such a block are compared.
 """
 
 from __future__ import annotations
@@ -17,59 +17,122 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words of the longer line for each edit allowed.
-WORDS_PER_EDIT = 5
-#: A line is paired with up to so many others of a word; where one has more, the word's lines are compared until they are linked.
+WORDS_PER_EDIT = 10
+#: Lines of up to so many words, of a class between two of them, have the same number of blocks.
+CLASSES = (10 * 1.5 ** np.arange(1, 60)).astype(np.int64)
+#: A line is paired with up to so many others of a block; where one has more, the block's lines are compared until they are linked.
 PAIRED = 16
-#: Cells of the distance tables that are filled together.
-CELLS = 1 << 22
+#: Cells of the distance tables that are filled together, and words from which on a pair is compared along its diagonals.
+CELLS, LONG = 1 << 22, 4_000
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def index_words(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """For lines of hashed words: the rarest distinct words of each, and 128 bits that tell which words occur an odd number of times.
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = x * _MIX
+    return (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
-    ``common`` grades how frequent words are, by the first bits of their hash.
+
+def word_classes(words: np.ndarray, n: int) -> np.ndarray:
+    """A number below ``n``, a power of two, for each hashed word."""
+    return (_mixed(words) >> np.uint64(65 - n.bit_length())).astype(np.int64)
+
+
+def signs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """64 bits for each line that tell which words occur an odd number of times; an edit changes at most two."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), first).view(np.int64)
+
+
+def block_keys(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, rarity: np.ndarray, telling: float) -> list[np.ndarray]:
+    """The keys of each line, for lines of hashed words.
+
+    ``rarity`` tells how many bits of information a word carries, by the first bits of its hash. Blocks
+    whose words carry less than ``telling`` bits are joined with those behind them. Lines
+    that a longer one of the next class may be similar to also get keys of that class.
     """
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    shift = np.uint64(64 - int(len(common)).bit_length() + 1)
-    rank = common[words >> shift].astype(np.uint64) << np.uint64(56) | words & np.uint64((1 << 56) - 1)
-    rank = rank[np.lexsort((rank, line))]
-    kept = np.arange(len(rank)) - first[line] <= (sizes // WORDS_PER_EDIT)[line]
-    kept[1:] &= (rank[1:] != rank[:-1]) | (line[1:] != line[:-1])
-    keys = (rank[kept] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-    bit = np.uint64(1) << (words >> np.uint64(8) & np.uint64(63))
-    half = (words >> np.uint64(14) & np.uint64(1)).astype(bool)
-    signs = [np.bitwise_xor.reduceat(np.where(own, bit, np.uint64(0)), first) for own in (half, ~half)]
-    return np.split(keys, np.cumsum(np.bincount(line[kept], minlength=len(sizes)))[:-1]), np.stack(signs, axis=1).view(np.int64)
+    longest = sizes + sizes // (WORDS_PER_EDIT - 1)
+    own, over = np.searchsorted(CLASSES, sizes, "right"), np.searchsorted(CLASSES, longest, "right")
+    some = np.flatnonzero((sizes >= WORDS_PER_EDIT) | (longest >= WORDS_PER_EDIT))
+    line = np.r_[some, some[over[some] > own[some]]]
+    kind = np.r_[own[some], over[some[over[some] > own[some]]]]
+    if not len(line):
+        return [np.empty(0, np.int64)] * len(sizes)
+    blocks = CLASSES[kind] // WORDS_PER_EDIT + 3
+    start = np.r_[0, np.cumsum(blocks)[:-1]]
+    n = sizes[line]
+    item = np.repeat(np.arange(len(line)), n)
+    hashes = words[np.arange(len(item)) - np.repeat(np.cumsum(n) - n, n) + first[line][item]]
+    told = rarity[word_classes(hashes, len(rarity))]
+    # a word that comes again in its line counts as another one
+    mark = hashes ^ _mixed(item.astype(np.uint64))
+    order = np.argsort(mark)
+    again = np.r_[False, mark[order][1:] == mark[order][:-1]]
+    at = np.arange(len(order))
+    hashes[order] += (at - np.maximum.accumulate(np.where(again, 0, at))).astype(np.uint64) * _MIX
+    slot = start[item] + ((hashes >> np.uint64(32)) * blocks[item].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    told = np.bincount(slot, told, int(blocks.sum()))
+    order = np.argsort(slot, kind="stable")
+    slot, votes = slot[order], _mixed(hashes[order]).view(np.uint8).reshape(-1, 8)
+    begin = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]])
+    count = np.diff(np.r_[begin, len(slot)])
+    bits = np.zeros((len(told), 8), np.uint8)
+    for k in range(8):  # a byte of the fingerprint at a time, as lines can be very long
+        ones = np.add.reduceat(np.unpackbits(votes[:, k : k + 1], axis=1), begin, axis=0, dtype=np.int32)
+        bits[slot[begin], k] = np.packbits(2 * ones > count[:, None], axis=1)[:, 0]
+    value = _mixed(bits.view(np.uint64)[:, 0] ^ np.uint64(1))
+    # join blocks until a key tells enough
+    of, at = np.repeat(np.arange(len(line)), blocks), np.arange(len(told))
+    place = at - start[of]
+    key, held, steps = value ^ _mixed((place + 1000 * kind[of]).astype(np.uint64)), told.copy(), np.zeros(len(told), np.int64)
+    short = np.flatnonzero((held < telling) & (blocks[of] > 1))
+    while len(short):
+        steps[short] += 1
+        more = start[of[short]] + (place[short] + steps[short]) % blocks[of[short]]
+        key[short] = _mixed(key[short]) ^ value[more]
+        held[short] += told[more]
+        short = short[(held[short] < telling) & (steps[short] < blocks[of[short]] - 1)]
+    behind = steps[start[of] + (place + 1) % blocks[of]]
+    kept = np.where(steps < blocks[of] - 1, behind + 1 > steps, place == 0)  # a key whose words hold another key finds nothing more
+    line, key = line[of[kept]], key[kept].view(np.int64)
+    order = np.argsort(line, kind="stable")
+    return np.split(key[order], np.cumsum(np.bincount(line, minlength=len(sizes)))[:-1])
 
 
 def _possible(n: np.ndarray, m: np.ndarray, s: np.ndarray, t: np.ndarray) -> np.ndarray:
-    """Whether lines of ``n`` and ``m`` words can be similar: an edit changes at most two bits, one if it changes the length."""
+    """Whether lines of ``n`` and ``m`` words can be similar: an edit changes at most two signs, one if it changes the length."""
     edits, apart = np.maximum(n, m) // WORDS_PER_EDIT, np.abs(n - m)
-    return (apart <= edits) & (np.bitwise_count(s ^ t).sum(axis=1, dtype=np.int64) <= 2 * edits - apart)
+    return (apart <= edits) & (np.bitwise_count((s ^ t).view(np.uint64)) <= 2 * edits - apart)
 
 
-def similar(lines: DataFrame, sketches: DataFrame) -> DataFrame:
+def similar(index: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all lines reachable by steps from one line to a similar one.
 
-    ``lines(hash, n, s, t, keys)`` has a row for each distinct line, with its
-    number of words and what ``index_words`` found; ``sketches(hash, sketch)``
-    has a character for each word, and may repeat rows.
+    ``index(key, hash, n, s)`` has a row for each key of each distinct line, with its number
+    of words and ``signs``; ``sketches(hash, sketch)`` has a character for each word. Both may repeat rows.
     """
-    keyed = lines.select(F.explode("keys").alias("key"), F.col("hash").alias("a"), "n", "s", "t")
-    found = keyed.repartition("key").sortWithinPartitions("key", "n").mapInPandas(_met, "key int, a long, b long").checkpoint()
+    found = index.repartition("key").sortWithinPartitions("key", "n", "hash").mapInPandas(_met, "key long, a long, b long").checkpoint()
     pairs = found.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     wanted = found.select(F.explode(F.array("a", "b")).alias("hash")).where("hash IS NOT NULL").distinct()
-    sketches = sketches.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.first("sketch").alias("sketch")).checkpoint()
+    sketches = sketches.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.max("sketch").alias("sketch")).checkpoint()
     both = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-    edits = F.floor(F.greatest(F.length("x"), F.length("y")) / WORDS_PER_EDIT).cast("int")
-    links = both.where(F.levenshtein("x", "y") <= edits).select("a", "b")
+    both = both.withColumn("edits", F.floor(F.greatest(F.length("x"), F.length("y")) / WORDS_PER_EDIT).cast("int"))
+    long = F.greatest(F.length("x"), F.length("y")) > LONG
+
+    @F.pandas_udf("boolean")
+    def near(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([a is not None and within(_words(a), _words(b)) for a, b in zip(x, y)], dtype=bool)
+
+    links = both.where(F.when(long, near(F.when(long, F.col("x")), F.when(long, F.col("y")))).otherwise(F.expr("levenshtein(x, y, edits) >= 0"))).select("a", "b")
     crowded = found.where("b IS NULL").select("key", F.col("a").alias("hash"))
     if crowded.isEmpty():
         return links
-    crowded = crowded.join(sketches, "hash").join(lines.select("hash", "s", "t"), "hash")
+    crowded = crowded.join(sketches, "hash")
     return links.unionByName(crowded.repartition("key").sortWithinPartitions("key").mapInPandas(_searched, "a long, b long"))
 
 
+def _words(sketch: str) -> np.ndarray:
+    return np.frombuffer(sketch.encode("utf-32-le"), np.uint32)
+
+
 def _whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows sorted by ``key``, dealt so that each key's stand together."""
     held: list[pd.DataFrame] = []
@@ -86,52 +149,55 @@ def _whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``(key, a, b)`` for possible pairs; ``(key, a, null)`` for each line of a word that has too many of them."""
+    """``(key, a, b)`` for possible pairs; ``(key, a, null)`` for each line of a key that has too many of them."""
     for x in _whole(batches):
-        key, a, n, signs = x["key"].to_numpy(), x["a"].to_numpy(), x["n"].to_numpy(), x[["s", "t"]].to_numpy().view(np.uint64)
-        word = np.r_[0, (key[1:] != key[:-1]).cumsum()]
-        crowded, partners = np.zeros(word[-1] + 1, bool), np.zeros(len(x), np.int32)
-        i, d, left, right = np.arange(len(x)), 0, [], []
+        key, a, n, s = x["key"].to_numpy(), x["hash"].to_numpy(), x["n"].to_numpy(), x["s"].to_numpy()
+        new = np.r_[True, (key[1:] != key[:-1]) | (a[1:] != a[:-1])]
+        key, a, n, s = key[new], a[new], n[new], s[new]
+        own = np.r_[0, (key[1:] != key[:-1]).cumsum()]
+        crowded, partners = np.zeros(own[-1] + 1, bool), np.zeros(len(a), np.int32)
+        i, d, left, right = np.arange(len(a)), 0, [a[:0]], [a[:0]]
         while len(i):
             d += 1
-            i = i[: np.searchsorted(i, len(x) - d)]
-            # lines of a word are in order of length: one that is too long for another is followed by longer ones
-            i = i[(word[i] == word[i + d]) & (n[i + d] - n[i] <= n[i + d] // WORDS_PER_EDIT)]
-            near = i[_possible(n[i], n[i + d], signs[i], signs[i + d])]
+            i = i[: np.searchsorted(i, len(a) - d)]
+            # lines of a key are in order of length: one that is too long for another is followed by longer ones
+            i = i[(own[i] == own[i + d]) & (n[i + d] - n[i] <= n[i + d] // WORDS_PER_EDIT)]
+            near = i[_possible(n[i], n[i + d], s[i], s[i + d])]
             left.append(near)
             right.append(near + d)
             partners[near] += 1
             if (full := partners[near] > PAIRED).any():
-                crowded[word[near[full]]] = True
-                i = i[~crowded[word[i]]]
+                crowded[own[near[full]]] = True
+                i = i[~crowded[own[i]]]
         left, right = np.concatenate(left), np.concatenate(right)
-        alone = ~crowded[word[left]]
+        alone = ~crowded[own[left]]
         yield pd.DataFrame({"key": key[left[alone]], "a": a[left[alone]], "b": a[right[alone]]})
-        own = crowded[word]
-        yield pd.DataFrame({"key": key[own], "a": a[own], "b": pd.Series(pd.NA, range(own.sum()), "Int64")})
+        many = crowded[own]
+        yield pd.DataFrame({"key": key[many], "a": a[many], "b": pd.Series(pd.NA, range(many.sum()), "Int64")})
 
 
 def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links among the lines of each word, which are searched outward from one after another."""
+    """Links among the lines of each key, which are searched outward from one after another."""
     for x in _whole(batches):
         for _, own in x.groupby("key"):
-            yield from _reached(own)
+            yield from _reached(own["hash"].to_numpy(), [_words(s) for s in own["sketch"]])
 
 
-def _reached(x: pd.DataFrame) -> Iterator[pd.DataFrame]:
+def _reached(ids: np.ndarray, words: list[np.ndarray]) -> Iterator[pd.DataFrame]:
     """For each line in turn, the similar ones that no earlier line reached."""
-    ids, signs = x["hash"].to_numpy(), x[["s", "t"]].to_numpy().view(np.uint64)
-    words = [np.frombuffer(s.encode("utf-32-le"), np.uint32) for s in x["sketch"]]
     n = np.array([len(w) for w in words])
     left, edge = np.arange(len(ids)), []
     while len(left):
         if not edge:
             edge, left = [left[0]], left[1:]
         i = edge.pop()
-        near = left[_possible(n[left], n[i], signs[left], signs[i])]
+        near = left[np.abs(n[left] - n[i]) <= np.maximum(n[left], n[i]) // WORDS_PER_EDIT]
         near = near[_overlapping(words[i], [words[j] for j in near])]
-        if len(near):
+        if n[i] > LONG:
+            near = np.array([j for j in near if within(words[i], words[j])], np.int64)
+        elif len(near):
             near = near[distances(words[i], [words[j] for j in near]) <= np.maximum(n[near], n[i]) // WORDS_PER_EDIT]
+        if len(near):
             yield pd.DataFrame({"a": ids[i], "b": ids[near]})
             edge.extend(near)
             left = np.setdiff1d(left, near, assume_unique=True)
@@ -166,3 +232,42 @@ def distances(line: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
             row = np.minimum.accumulate(new - at, axis=1) + at
         out.append(row[np.arange(len(own)), own])
     return np.concatenate(out)
+
+
+def within(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two lines are similar, in time that grows with their edits and not with their length.
+
+    For one edit more at a time, every diagonal of the distance table is walked as far as the words agree.
+    """
+    n, m = len(x), len(y)
+    most = max(n, m) // WORDS_PER_EDIT
+    if abs(n - m) > most:
+        return False
+    powers = np.full(max(n, m) + 1, _MIX).cumprod()
+    sums = [np.r_[np.uint64(0), (_mixed(w.astype(np.uint64) + np.uint64(1)) * powers[: len(w)]).cumsum()] for w in (x, y)]
+
+    def walked(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """How many words agree from ``x[i]`` and ``y[j]`` on."""
+        length, step = np.zeros_like(i), 1 << max(n, m).bit_length()
+        while step:
+            more = length + step
+            own = np.flatnonzero((i + more <= n) & (j + more <= m))
+            a, b, k = i[own], j[own], more[own]
+            lower = np.minimum(a, b)
+            same = (sums[0][a + k] - sums[0][a]) * powers[b - lower] == (sums[1][b + k] - sums[1][b]) * powers[a - lower]
+            length[own[same]] += step
+            step //= 2
+        return length
+
+    # furthest[k] is how far x agrees on the diagonal y - x = k - most - 1
+    far, diagonal = np.full(2 * most + 3, -2, np.int64), np.arange(2 * most + 3) - most - 1
+    for edits in range(most + 1):
+        k = np.arange(most + 1 - edits, most + 2 + edits)
+        i = np.maximum(np.maximum(far[k] + 1, far[k + 1] + 1 if edits < most + 1 else far[k]), far[k - 1]) if edits else np.zeros(1, np.int64)
+        i = np.minimum(i, np.minimum(n, m - diagonal[k]))
+        real = (i >= 0) & (i + diagonal[k] >= 0)
+        i[real] += walked(i[real], i[real] + diagonal[k][real])
+        far[k] = np.where(real, i, -2)
+        if far[m - n + most + 1] >= n:
+            return True
+    return False

@@ -50,7 +50,9 @@ def linked(fingerprints: DataFrame, bits: int, masks: list[int]) -> DataFrame:
     """
     checkpoint_root(fingerprints.sparkSession)
     index = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(_signed(m)).alias("m")) for i, m in enumerate(masks)])
-    keyed = fingerprints.select("fp", F.explode(index).alias("x")).select(
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # each value becomes many rows, so few bytes are much work: without a number, Spark would join them in few tasks
+    keyed = fingerprints.repartition(tasks, "fp").select("fp", F.explode(index).alias("x")).select(
         # the last six bits name the mask; equal hashes of other bits only cost a comparison
         F.xxhash64(F.col("fp").bitwiseAND(F.col("x.m")), "x.i").bitwiseAND(F.lit(-64)).bitwiseOR(F.col("x.i")).alias("key"),
         "fp",

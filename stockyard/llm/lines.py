@@ -1,6 +1,6 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
-Lines are normalised, and linked if at most a fifth of the longer one's words
+Lines are normalised, and linked if at most a tenth of the longer one's words
 are edited. Of each connected group of lines one occurrence stays. Short lines repeat by
 chance, so their exact repeats go only from documents that keep no longer line.
 """
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
-from stockyard.llm.edits import index_words, similar
+from stockyard.llm.edits import block_keys, signs, similar, word_classes
+from stockyard.llm.rows import with_row
 from stockyard.llm.samples import sampled
-from stockyard.session import checkpoint_root
+from stockyard.session import checkpoint_root, run_folder
 
 #: Shorter lines are compared as a whole only, and stay beside longer ones.
 LEAST_WORDS = 5
@@ -34,6 +35,8 @@ _BYTES = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64)
 SAMPLE, CLASSES = 2_000, 1 << 18
 #: Bytes of text that are fingerprinted at once.
 CHUNK = 1 << 20
+#: Lines that a task remembers, so that it describes a repeated one once.
+SEEN = 1 << 20
 
 
 def line_words(text: str | None) -> list[list[bytes]]:
@@ -65,35 +68,38 @@ def hashed_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def sketched(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> list[str]:
-    """One character for each word of each line. Different words look equal once in 32,768 times."""
-    signs = (0x1000 + (words >> np.uint64(49))).astype("<u4").tobytes().decode("utf-32-le")
-    return [signs[a : a + n] for a, n in zip(first, sizes)]
+    """One character for each word of each line. Different words look equal once in 1,920 times."""
+    text = (0x80 + (words >> np.uint64(32)) % np.uint64(0x800 - 0x80)).astype("<u4").tobytes().decode("utf-32-le")
+    return [text[a : a + n] for a, n in zip(first, sizes)]
 
 
-def common_words(rows: DataFrame) -> np.ndarray:
-    """Grades from 0 to 255 of how frequent each class of words is in a sample of ``rows(row, text)``."""
+def word_rarity(rows: DataFrame) -> np.ndarray:
+    """How many bits of information a word carries, for each class of words, judged by a sample of ``rows(row, text)``."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             for text in x["text"]:
                 if own := [b" ".join(words) for words in line_words(text) if words]:
-                    classes, n = np.unique(hashed_words(own)[0] // np.uint64((1 << 64) // CLASSES), return_counts=True)
-                    yield pd.DataFrame({"class": classes.astype(np.int64), "n": n})
+                    classes, n = np.unique(word_classes(hashed_words(own)[0], CLASSES), return_counts=True)
+                    yield pd.DataFrame({"class": classes, "n": n})
 
     found = sampled(rows, "row", SAMPLE).select("text").mapInPandas(counted, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(CLASSES, np.uint8)
-    out[found["class"].to_numpy(np.int64)] = (8 * np.log2(found["n"].to_numpy(float))).clip(max=255)
-    return out
+    n = np.ones(CLASSES)
+    n[found["class"].to_numpy(np.int64)] = found["n"].to_numpy(float)
+    return np.log2(max(2.0, found["n"].sum()) / n).clip(max=np.log2(CLASSES))
 
 
 def line_table(rows: DataFrame) -> DataFrame:
-    """``(row, doc_id, line, longs, hash, n, s, t, keys, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
+    """``(row, doc_id, line, longs, hash, n, s, keys, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
 
-    ``longs`` counts the long lines of the text; short lines have nulls after ``hash``.
+    ``longs`` counts the long lines of the text. Only long lines have values after ``hash``, and of
+    equal ones that a task reads mostly the first.
     """
-    common = rows.sparkSession.sparkContext.broadcast(common_words(rows))
+    rarity = rows.sparkSession.sparkContext.broadcast(word_rarity(rows))
+    telling = np.log2(1 + rows.count()) + 4  # so that in a table of any size few lines share a key by chance
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for x in batches:
             held, size = [], 0
             for row, doc, text in zip(x["row"], x["doc_id"], x["text"]):
@@ -104,24 +110,32 @@ def line_table(rows: DataFrame) -> DataFrame:
                         held.append((row, doc, i, longs, len(words) >= LEAST_WORDS, b" ".join(words)))
                         size += len(held[-1][-1])
                         if size > CHUNK:
-                            yield _table(held, common.value)
+                            yield _table(held, rarity.value, telling, seen)
                             held, size = [], 0
             if held:
-                yield _table(held, common.value)
+                yield _table(held, rarity.value, telling, seen)
 
-    return rows.mapInPandas(found, "row long, doc_id long, line int, longs int, hash long, n int, s long, t long, keys array<int>, sketch string")
+    return rows.mapInPandas(found, "row struct<file:long,at:long>, doc_id long, line int, longs int, hash long, n int, s long, keys array<long>, sketch string")
 
 
-def _table(held: list[tuple], common: np.ndarray) -> pd.DataFrame:
+def _table(held: list[tuple], rarity: np.ndarray, telling: float, seen: set[int]) -> pd.DataFrame:
     out = pd.DataFrame(held, columns=["row", "doc_id", "line", "longs", "long", "text"]).astype({"doc_id": "Int64"})
-    text, long = out.pop("text"), out.pop("long")
-    out["hash"] = np.array([xxhash.xxh64_intdigest(x) for x in text], np.uint64).view(np.int64)
-    if not long.any():
-        return out.assign(n=None, s=None, t=None, keys=None, sketch=None)
-    words, first, sizes = hashed_words(list(text[long]))
-    keys, signs = index_words(words, first, sizes, common)
-    own = {"n": sizes, "s": signs[:, 0], "t": signs[:, 1], "keys": keys, "sketch": sketched(words, first, sizes)}
-    return out.join(pd.DataFrame(own, index=out.index[long]).astype({"n": "Int64", "s": "Int64", "t": "Int64"})).replace({"keys": {np.nan: None}, "sketch": {np.nan: None}})
+    text, long = out.pop("text"), out.pop("long").to_numpy()
+    hashes = [xxhash.xxh64_intdigest(x) for x in text]
+    out["hash"] = np.array(hashes, np.uint64).view(np.int64)
+    if len(seen) > SEEN:
+        seen.clear()
+    new = np.array([x not in seen and not seen.add(x) for x in hashes]) & long
+    out = out.assign(n=None, s=None, keys=None, sketch=None)
+    if new.any():
+        words, first, sizes = hashed_words(list(text[new]))
+        own = {"n": sizes, "s": signs(words, first), "keys": block_keys(words, first, sizes, rarity, telling), "sketch": sketched(words, first, sizes)}
+        for name, values in own.items():
+            column = np.full(len(out), None, object)
+            column[new] = pd.Series(list(values), dtype=object).to_numpy()
+            out[name] = column
+    out["n"] = out["n"].where(out["n"].notna(), np.where(long, 0, None))
+    return out
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
@@ -130,16 +144,18 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     The occurrence in the document with the smallest ``doc_id`` stays, one
     without an id last, then the first in order of ``row`` and line.
     """
-    checkpoint_root(rows.sparkSession)
-    lines = line_table(rows).checkpoint()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "line")
-    distinct = lines.groupBy("hash").agg(F.min(order).alias("first"), *[F.first(c).alias(c) for c in ("n", "s", "t", "keys")]).checkpoint()
-    links = similar(distinct.where("n IS NOT NULL"), lines.where("n IS NOT NULL").select("hash", "sketch"))
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    path = run_folder(spark, "lines")
+    line_table(rows).write.parquet(path)
+    lines = spark.read.parquet(path)  # later steps read few of its columns
+    links = similar(lines.select(F.explode("keys").alias("key"), "hash", "n", "s"), lines.where("sketch IS NOT NULL").select("hash", "sketch"))
     groups = components(links).withColumnRenamed("node", "hash")
-    placed = distinct.join(groups, "hash", "left").withColumn("root", F.coalesce("root", "hash"))
-    kept = placed.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("n"))
-    # only lines that occur more than once, or have similar ones, can go
-    again = placed.join(kept, "root").select("hash", kept["first"].alias("kept"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "line")
+    first = lines.groupBy("hash").agg(F.min(order).alias("first"), F.count("*").alias("times"))
+    placed = first.join(groups, "hash", "left").withColumn("root", F.coalesce("root", "hash")).checkpoint()
+    kept = placed.groupBy("root").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
+    again = placed.join(kept.drop("times"), "root").select("hash", "kept")  # other lines stay anyway
     own = lines.select("row", "line", "longs", "hash", F.col("n").isNull().alias("short"))
     gone = own.join(again, "hash").where("row <> kept.row OR line <> kept.line").groupBy("row")
     gone = gone.agg(F.expr("collect_list(line) FILTER (WHERE NOT short)").alias("long"), F.expr("collect_list(line) FILTER (WHERE short)").alias("short"), F.first("longs").alias("longs"))
@@ -150,10 +166,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines removed from ``text`` and ``n_chars`` brought up to date.
 
     All rows and columns stay; a document that only repeats others is left with
-    an empty text, and a null text stays null. ``docs`` must be a stored table,
-    whose rows keep their order when it is read again.
+    an empty text, and a null text stays null. ``docs`` is read twice.
     """
-    whole = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    whole = with_row(docs)
     gone = repeated_lines(whole.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), "doc.text"))
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x, i: ~F.array_contains("lines", i)), "\n")
     doc = F.when(F.col("lines").isNull(), F.col("doc")).otherwise(_changed(docs, left))

@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.llm.rows import with_row
 from stockyard.session import checkpoint_root
 
 #: Documents of a source that one task balances at a time.
-BLOCK = 20_000
+BLOCK = 2_000
 #: Documents of a source that are left for the landing problem, besides the open ones.
 LANDING = 10
 #: No document is taken more often.
@@ -89,25 +90,26 @@ def balance(size: np.ndarray, chance: np.ndarray, draw: np.random.Generator, lan
 
 
 def mix(units: DataFrame) -> DataFrame:
-    """``units(row, source, size)`` with ``source_size``, ``target`` and ``copies``, how often each is taken.
+    """``units(row, draw, source, size)`` with ``source_size``, ``target`` and ``copies``, how often each is taken.
 
-    ``row`` identifies a unit and fixes its part in the draw, so reruns agree.
+    ``row`` identifies a unit, and ``draw`` fixes its part in the draw, so reruns agree. Equal
+    units may have equal draws; which of them is taken then hangs on ``row``.
     An empty table stays empty; units without words have no effect on the words
     taken and are taken as often as others of their source.
     """
     checkpoint_root(units.sparkSession)
-    units = units.select("row", "source", "size").checkpoint()
+    units = units.select("row", "draw", "source", "size").checkpoint()
     sources = source_targets(units).checkpoint()
     most = sources.agg(F.max("documents")).first()[0] or 0
     wanted = F.least(F.coalesce(F.col("target") / F.expr("nullif(source_size, 0)"), F.lit(1.0)), F.lit(float(MOST_COPIES)))
     state = (
         units.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("wanted", wanted)
-        .select("row", "place", "size", F.floor("wanted").cast("double").alias("whole"), (F.col("wanted") - F.floor("wanted")).alias("chance"))
+        .select("row.file", "row.at", "draw", "place", "size", F.floor("wanted").cast("double").alias("whole"), (F.col("wanted") - F.floor("wanted")).alias("chance"))
     )
     done, blocks = [], -(-most // BLOCK)
     while True:
-        block = F.pmod(F.xxhash64("row"), F.lit(max(1, blocks)))
+        block = F.pmod(F.xxhash64("draw"), F.lit(max(1, blocks)))
         state = state.withColumn("block", block).groupBy("place", "block").applyInPandas(_balanced(blocks <= 1), state.withColumn("block", block).schema).checkpoint()
         if blocks <= 1:
             done.append(state)
@@ -118,13 +120,13 @@ def mix(units: DataFrame) -> DataFrame:
     taken = done[0]
     for x in done[1:]:
         taken = taken.unionByName(x)
-    taken = taken.select("row", "place", "size", (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
+    taken = taken.select(F.struct("file", "at").alias("row"), "place", "size", (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
     return taken.join(sources, "place").select("row", "source", "size", "source_size", "target", "copies")
 
 
 def _balanced(land: bool):
     def run(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values(["size", "row"], ascending=[False, True])  # so that small documents are open last
+        own = own.sort_values(["size", "draw", "file", "at"], ascending=[False, True, True, True])  # so that small documents are open last
         seed = int.from_bytes(hashlib.sha256(repr(tuple(map(int, key))).encode()).digest()[:8], "big")
         own["chance"] = balance(own["size"].to_numpy(), own["chance"].to_numpy(), np.random.default_rng(seed), land)
         return own
@@ -133,12 +135,9 @@ def _balanced(land: bool):
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """``docs`` packed into a struct ``doc``, with ``row``, ``source`` and the words of the whole text as ``size``.
-
-    ``docs`` must be a stored table, whose rows keep their order when it is read again.
-    """
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), "source", words.alias("size"))
+    """``docs`` packed into a struct ``doc``, with ``row``, ``source``, the words of the whole text as ``size``, and a ``draw`` by id and text."""
+    words = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long")
+    return with_row(docs).select("doc", "row", F.xxhash64("doc.doc_id", "doc.text").alias("draw"), "doc.source", words.alias("size"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:

@@ -67,9 +67,9 @@ def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFra
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, against its source's words and target."""
-    rows = mixing.sized(_table(spark, folder, "documents")).select("row", "doc.doc_id", "source", "size").checkpoint()
+    rows = mixing.sized(_table(spark, folder, "documents")).select("row", "draw", "doc.doc_id", "source", "size").checkpoint()
     taken = mixing.mix(rows).drop("source", "size")
-    return rows.join(taken, "row").select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return rows.join(taken, "row").select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
 from stockyard.llm.hamming import linked, wildcard_masks
+from stockyard.llm.rows import with_row
 from stockyard.session import checkpoint_root
 
 #: Shingles hashed at once, which bounds the memory of a very long text.
@@ -62,10 +63,9 @@ def keep_one(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """The rows of ``docs`` that stay when one row of each near-duplicate group is kept.
 
     The row with the smallest ``doc_id`` stays, rows without one last; of
-    repeated rows, one. ``docs`` must be a stored table, whose rows keep their
-    order when it is read again. Its columns come back unchanged.
+    repeated rows, one. ``docs`` is read twice; its columns come back unchanged.
     """
-    whole = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    whole = with_row(docs)
     rows, roots = _grouped(whole.select("row", "doc.doc_id", "doc.text"), words, bits)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = rows.groupBy("fp").agg(F.min(order).alias("first")).join(roots, "fp")

@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.rows import with_row
 from stockyard.session import checkpoint_root, is_local, local_path
 
 #: Magic number of the skippable frame that holds the dictionary.
@@ -38,13 +39,13 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: da
     The payload is the html in UTF-8, empty if null. Of equal payloads of at
     least ``least_bytes`` the one with the smallest ``page_id`` is a response
     and the rest are revisits of it; of repeated rows one is the response, and
-    a null id comes last. ``pages`` must be a stored table, whose rows keep
-    their order when it is read again. Archives get new names, so a task that
+    a null id comes last. ``pages`` is read twice. Archives get new names, so a task that
     is run again never spoils another's; only files in the result count.
     """
     checkpoint_root(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
+    rows = with_row(pages.select("page_id", "url", "html")).select("row", "doc.*")
+    rows = rows.select("row", "page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     order = F.struct(F.col("page_id").isNull(), "page_id", "row")
     repeated = (
         rows.where(F.length("payload") >= least_bytes).groupBy("digest")
@@ -65,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: da
 
 def _record(page, stamp: str) -> bytes:
     """One WARC record; the HTTP header keeps the payload's length when a revisit leaves the payload out."""
-    name = lambda row: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{stamp}/{row}')}>"
+    name = lambda row: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{stamp}/{row['file']}/{row['at']}')}>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page.payload_bytes}\r\n\r\n".encode()
     revisit = page.revisit is True or page.revisit == 1
     body = http if revisit else http + page.payload
@@ -79,7 +80,7 @@ def _record(page, stamp: str) -> bytes:
         "Content-Type": "application/http;msgtype=response",
     }
     if revisit:
-        fields |= {"WARC-Profile": REVISIT, "WARC-Refers-To": name(int(page.first_row)), "WARC-Refers-To-Page-ID": None if pd.isna(page.first_page) else int(page.first_page)}
+        fields |= {"WARC-Profile": REVISIT, "WARC-Refers-To": name(page.first_row), "WARC-Refers-To-Page-ID": None if pd.isna(page.first_page) else int(page.first_page)}
     fields["Content-Length"] = len(body)
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + body + b"\r\n\r\n"
@@ -147,7 +148,11 @@ def read_archive(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of the archives in column ``path``: ids, type, address, digest and payload (null for a revisit)."""
+    """Every record of the archives in column ``path``: ids, type, address, digest and payload (null for a revisit).
+
+    Archives are dealt to up to as many tasks as the session's shuffles have.
+    """
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[dict] = []
@@ -163,7 +168,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         if rows:
             yield pd.DataFrame(rows)
 
-    return archives.select("path").repartition("path").mapInPandas(
+    return archives.select("path").repartition(tasks, "path").mapInPandas(
         read, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
     )
 

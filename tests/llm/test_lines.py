@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from tables import documents, odd_documents, stored, words
 
 from stockyard.llm import edits, lines
@@ -52,41 +53,76 @@ def edited(own, seed, edits):
     return own
 
 
-def test_index_finds_every_pair_within_the_edits_allowed():
-    """Also when all words come from a small vocabulary, and whatever counts as common."""
-    draw = np.random.default_rng(1)
-    for seed in range(600):
-        n = (5, 9, 10, 20, 30, 100, 300)[seed % 7]
-        x = words(seed, n, 20 if seed % 2 else 5000)
-        y = edited(x, seed, n // 5)
-        if len(y) < lines.LEAST_WORDS or (d := distance(x, y)) > max(len(x), len(y)) // 5:
-            continue
+def test_similar_lines_share_a_key():
+    """Of lines with as many words replaced as allowed, nearly all share a key; the signs rule none out."""
+    rarity = np.full(lines.CLASSES, 12.0)
+    for n, least in ((10, 0.9), (20, 0.95), (30, 0.95), (60, 0.95), (400, 0.95)):
+        met = []
+        for seed in range(300):
+            x, draw = words(seed, n, 5000), np.random.default_rng(seed)
+            at = draw.choice(n, n // 10, replace=False)
+            y = [f"new{seed}x{i}" if i in at else w for i, w in enumerate(x)]
+            hashes, first, sizes = lines.hashed_words([" ".join(x).encode(), " ".join(y).encode()])
+            met.append(np.intersect1d(*edits.block_keys(hashes, first, sizes, rarity, 20)).size > 0)
+            s = edits.signs(hashes, first)
+            assert edits._possible(sizes[:1], sizes[1:], s[:1], s[1:]).all()
+        assert np.mean(met) >= least, n
+
+
+def test_edit_distance(monkeypatch):
+    """The table of distances and the walk along its diagonals agree with the plain distance."""
+    for seed in range(400):
+        x = words(seed, 1 + seed % 90, 20 if seed % 2 else 5000)
+        y = edited(x, seed, int(np.random.default_rng(seed).integers(len(x) // 10 + 3))) or ["none"]
         hashes, first, sizes = lines.hashed_words([" ".join(x).encode(), " ".join(y).encode()])
-        keys, signs = edits.index_words(hashes, first, sizes, draw.integers(256, size=lines.CLASSES).astype(np.uint8))
-        assert np.intersect1d(*keys).size and len(keys[0]) <= len(x) // 5 + 1
-        assert edits._possible(sizes[:1], sizes[1:], signs[:1].view(np.uint64), signs[1:].view(np.uint64)).all()
-        sketches = [np.frombuffer(s.encode("utf-32-le"), np.uint32) for s in lines.sketched(hashes, first, sizes)]
-        assert edits._overlapping(sketches[0], sketches).all()
-        assert edits.distances(sketches[0], [sketches[1], sketches[0]]).tolist() == [d, 0]
+        a, b = (edits._words(s) for s in lines.sketched(hashes, first, sizes))
+        d = distance(x, y)
+        assert edits.distances(a, [b, a]).tolist() == [d, 0]
+        assert edits.within(a, b) == (d <= max(len(x), len(y)) // 10)
 
 
-def test_lines_with_a_fifth_of_their_words_replaced(spark, scratch):
-    own, texts = [words(i, n, 5000) for n in (5, 10, 20, 30) for i in range(20)], []
+@pytest.mark.parametrize("long", [edits.LONG, 15])
+def test_lines_with_a_tenth_of_their_words_replaced(spark, scratch, monkeypatch, long):
+    monkeypatch.setattr(edits, "LONG", long)
+    own, texts = [words(i, n, 5000) for n in (10, 20, 30) for i in range(60)], []
     for k, x in enumerate(own):
-        at = np.random.default_rng(k).choice(len(x), len(x) // 5, replace=False)
+        at = np.random.default_rng(k).choice(len(x), len(x) // 10, replace=False)
         texts.append(" ".join(f"new{k}x{i}" if i in at else w for i, w in enumerate(x)))
     docs = stored(documents(spark, [" ".join(x) for x in own] + texts), scratch)
     out = {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}
-    assert all(out[i] == " ".join(x) and out[len(own) + i] == "" for i, x in enumerate(own))
+    assert all(out[i] == " ".join(x) for i, x in enumerate(own))
+    for n in range(3):
+        assert np.mean([out[len(own) + i] == "" for i in range(60 * n, 60 * n + 60)]) >= 0.9
+
+
+def test_groups_match_brute_force(spark, scratch):
+    """Chains of similar lines leave one line each, whatever order they stand in."""
+    own = [words(i, 40, 5000) for i in range(12)]
+    texts, group = [], []
+    for i, x in enumerate(own):
+        for k in range(12):
+            texts.append(x)
+            group.append(i)
+            x = edited(x, 100 * i + k, 2)
+    order = np.random.default_rng(3).permutation(len(texts))
+    texts, group = [texts[i] for i in order], [group[i] for i in order]
+    near = lambda i, j: distance(texts[i], texts[j]) <= max(len(texts[i]), len(texts[j])) // 10
+    least = list(range(len(texts)))
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if group[i] == group[j] and near(i, j)]
+    for _ in texts:
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+    out = lines.without_repeated_lines(stored(documents(spark, [" ".join(x) for x in texts]), scratch)).where("text <> ''").collect()
+    assert sorted(r.doc_id for r in out) == sorted(set(least))
 
 
 def test_same_words_in_other_orders(spark, scratch):
-    """Many lines share all their words, but only one edit leads from each first half to its partner."""
+    """Many lines share all their words, but only one edit leads from each first half to its partner. Nearly all are found."""
     menu = words(5, 12, 5000)
     orders = [list(np.random.default_rng(i).permutation(menu)) for i in range(40)]
     texts = [" ".join(x) for x in orders] + [" ".join([*x[:-1], f"new{i}"]) for i, x in enumerate(orders)]
     out = {r.doc_id: r.text for r in lines.without_repeated_lines(stored(documents(spark, texts), scratch)).collect()}
-    assert all(out[i] == texts[i] and out[40 + i] == "" for i in range(40))
+    assert all(out[i] == texts[i] for i in range(40)) and sum(out[40 + i] == "" for i in range(40)) >= 36
 
 
 def test_long_words_differ_by_their_ends(spark, scratch):
