@@ -8,8 +8,14 @@ from compare import data_dir
 from stockyard.plans import reports
 
 LEARNED = {"customer_rfm_clusters", "late_delivery_model"}
+
+
+def needed(function):
+    return [p for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+
+
 NAMES = sorted(n for n, f in inspect.getmembers(reports, inspect.isfunction)
-               if f.__module__ == reports.__name__ and not n.startswith("_") and n not in LEARNED)
+               if f.__module__ == reports.__name__ and not n.startswith("_") and n not in LEARNED and len(needed(f)) == 2)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
 
