@@ -3,7 +3,7 @@
 Two lines are similar if one becomes the other by inserting, deleting or replacing
 at most a tenth as many words as the longer one has. The fingerprint of a line has
 blocks of 64 bits, and every word votes on the bits of one block alone. So an edit
-changes at most two blocks, and with three blocks more than edits some almost
+changes at most two blocks, and with two blocks more than edits some nearly
 always stay as they are. Lines that share such a block are compared.
 """
 
@@ -25,6 +25,8 @@ PAIRED = 16
 #: Cells of the distance tables that are filled together, and words from which on a pair is compared along its diagonals.
 CELLS, LONG = 1 << 22, 4_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: The bits of a byte, each in a byte of its own, so that votes for eight bits are added at once.
+_SPREAD = np.packbits(np.pad(np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(-1, 8, 1), ((0, 0), (0, 0), (7, 0))), axis=2).reshape(-1, 8).copy().view(np.uint64)[:, 0]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -37,11 +39,6 @@ def word_classes(words: np.ndarray, n: int) -> np.ndarray:
     return (_mixed(words) >> np.uint64(65 - n.bit_length())).astype(np.int64)
 
 
-def signs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """64 bits for each line that tell which words occur an odd number of times; an edit changes at most two."""
-    return np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), first).view(np.int64)
-
-
 def block_keys(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, rarity: np.ndarray, telling: float) -> list[np.ndarray]:
     """The keys of each line, for lines of hashed words.
 
@@ -56,7 +53,7 @@ def block_keys(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, rarity:
     kind = np.r_[own[some], over[some[over[some] > own[some]]]]
     if not len(line):
         return [np.empty(0, np.int64)] * len(sizes)
-    blocks = CLASSES[kind] // WORDS_PER_EDIT + 3
+    blocks = np.maximum(4, CLASSES[kind] // WORDS_PER_EDIT + 2)
     start = np.r_[0, np.cumsum(blocks)[:-1]]
     n = sizes[line]
     item = np.repeat(np.arange(len(line)), n)
@@ -70,14 +67,14 @@ def block_keys(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, rarity:
     hashes[order] += (at - np.maximum.accumulate(np.where(again, 0, at))).astype(np.uint64) * _MIX
     slot = start[item] + ((hashes >> np.uint64(32)) * blocks[item].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     told = np.bincount(slot, told, int(blocks.sum()))
-    order = np.argsort(slot, kind="stable")
+    order = np.argsort(slot)
     slot, votes = slot[order], _mixed(hashes[order]).view(np.uint8).reshape(-1, 8)
     begin = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]])
     count = np.diff(np.r_[begin, len(slot)])
     bits = np.zeros((len(told), 8), np.uint8)
-    for k in range(8):  # a byte of the fingerprint at a time, as lines can be very long
-        ones = np.add.reduceat(np.unpackbits(votes[:, k : k + 1], axis=1), begin, axis=0, dtype=np.int32)
-        bits[slot[begin], k] = np.packbits(2 * ones > count[:, None], axis=1)[:, 0]
+    for k in range(8):  # a block has about ten words, far fewer than a byte can count
+        ones = np.add.reduceat(_SPREAD[votes[:, k]], begin).view(np.uint8).reshape(-1, 8)
+        bits[slot[begin], k] = np.packbits(ones > count[:, None] // 2, axis=1)[:, 0]
     value = _mixed(bits.view(np.uint64)[:, 0] ^ np.uint64(1))
     # join blocks until a key tells enough
     of, at = np.repeat(np.arange(len(line)), blocks), np.arange(len(told))
@@ -97,17 +94,11 @@ def block_keys(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, rarity:
     return np.split(key[order], np.cumsum(np.bincount(line, minlength=len(sizes)))[:-1])
 
 
-def _possible(n: np.ndarray, m: np.ndarray, s: np.ndarray, t: np.ndarray) -> np.ndarray:
-    """Whether lines of ``n`` and ``m`` words can be similar: an edit changes at most two signs, one if it changes the length."""
-    edits, apart = np.maximum(n, m) // WORDS_PER_EDIT, np.abs(n - m)
-    return (apart <= edits) & (np.bitwise_count((s ^ t).view(np.uint64)) <= 2 * edits - apart)
-
-
 def similar(index: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all lines reachable by steps from one line to a similar one.
 
-    ``index(key, hash, n, s)`` has a row for each key of each distinct line, with its number
-    of words and ``signs``; ``sketches(hash, sketch)`` has a character for each word. Both may repeat rows.
+    ``index(key, hash, n)`` has a row for each key of each distinct line, with its number
+    of words; ``sketches(hash, sketch)`` has a character for each word. Both may repeat rows.
     """
     found = index.repartition("key").sortWithinPartitions("key", "n", "hash").mapInPandas(_met, "key long, a long, b long").checkpoint()
     pairs = found.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -151,9 +142,9 @@ def _whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``(key, a, b)`` for possible pairs; ``(key, a, null)`` for each line of a key that has too many of them."""
     for x in _whole(batches):
-        key, a, n, s = x["key"].to_numpy(), x["hash"].to_numpy(), x["n"].to_numpy(), x["s"].to_numpy()
+        key, a, n = x["key"].to_numpy(), x["hash"].to_numpy(), x["n"].to_numpy()
         new = np.r_[True, (key[1:] != key[:-1]) | (a[1:] != a[:-1])]
-        key, a, n, s = key[new], a[new], n[new], s[new]
+        key, a, n = key[new], a[new], n[new]
         own = np.r_[0, (key[1:] != key[:-1]).cumsum()]
         crowded, partners = np.zeros(own[-1] + 1, bool), np.zeros(len(a), np.int32)
         i, d, left, right = np.arange(len(a)), 0, [a[:0]], [a[:0]]
@@ -162,12 +153,11 @@ def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             i = i[: np.searchsorted(i, len(a) - d)]
             # lines of a key are in order of length: one that is too long for another is followed by longer ones
             i = i[(own[i] == own[i + d]) & (n[i + d] - n[i] <= n[i + d] // WORDS_PER_EDIT)]
-            near = i[_possible(n[i], n[i + d], s[i], s[i + d])]
-            left.append(near)
-            right.append(near + d)
-            partners[near] += 1
-            if (full := partners[near] > PAIRED).any():
-                crowded[own[near[full]]] = True
+            left.append(i)
+            right.append(i + d)
+            partners[i] += 1
+            if (full := partners[i] > PAIRED).any():
+                crowded[own[i[full]]] = True
                 i = i[~crowded[own[i]]]
         left, right = np.concatenate(left), np.concatenate(right)
         alone = ~crowded[own[left]]

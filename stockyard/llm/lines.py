@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
-from stockyard.llm.edits import block_keys, signs, similar, word_classes
+from stockyard.llm.edits import block_keys, similar, word_classes
 from stockyard.llm.rows import with_row
 from stockyard.llm.samples import sampled
 from stockyard.session import checkpoint_root, run_folder
@@ -68,8 +68,8 @@ def hashed_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def sketched(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> list[str]:
-    """One character for each word of each line. Different words look equal once in 1,920 times."""
-    text = (0x80 + (words >> np.uint64(32)) % np.uint64(0x800 - 0x80)).astype("<u4").tobytes().decode("utf-32-le")
+    """One character for each word of each line. Different words look equal once in 127 times."""
+    text = (1 + (words >> np.uint64(32)) % np.uint64(127)).astype(np.uint8).tobytes().decode()
     return [text[a : a + n] for a, n in zip(first, sizes)]
 
 
@@ -90,7 +90,7 @@ def word_rarity(rows: DataFrame) -> np.ndarray:
 
 
 def line_table(rows: DataFrame) -> DataFrame:
-    """``(row, doc_id, line, longs, hash, n, s, keys, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
+    """``(row, doc_id, line, longs, hash, n, keys, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
 
     ``longs`` counts the long lines of the text. Only long lines have values after ``hash``, and of
     equal ones that a task reads mostly the first.
@@ -115,7 +115,7 @@ def line_table(rows: DataFrame) -> DataFrame:
             if held:
                 yield _table(held, rarity.value, telling, seen)
 
-    return rows.mapInPandas(found, "row struct<file:long,at:long>, doc_id long, line int, longs int, hash long, n int, s long, keys array<long>, sketch string")
+    return rows.mapInPandas(found, "row struct<file:long,at:long>, doc_id long, line int, longs int, hash long, n int, keys array<long>, sketch string")
 
 
 def _table(held: list[tuple], rarity: np.ndarray, telling: float, seen: set[int]) -> pd.DataFrame:
@@ -126,10 +126,10 @@ def _table(held: list[tuple], rarity: np.ndarray, telling: float, seen: set[int]
     if len(seen) > SEEN:
         seen.clear()
     new = np.array([x not in seen and not seen.add(x) for x in hashes]) & long
-    out = out.assign(n=None, s=None, keys=None, sketch=None)
+    out = out.assign(n=None, keys=None, sketch=None)
     if new.any():
         words, first, sizes = hashed_words(list(text[new]))
-        own = {"n": sizes, "s": signs(words, first), "keys": block_keys(words, first, sizes, rarity, telling), "sketch": sketched(words, first, sizes)}
+        own = {"n": sizes, "keys": block_keys(words, first, sizes, rarity, telling), "sketch": sketched(words, first, sizes)}
         for name, values in own.items():
             column = np.full(len(out), None, object)
             column[new] = pd.Series(list(values), dtype=object).to_numpy()
@@ -149,7 +149,7 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     path = run_folder(spark, "lines")
     line_table(rows).write.parquet(path)
     lines = spark.read.parquet(path)  # later steps read few of its columns
-    links = similar(lines.select(F.explode("keys").alias("key"), "hash", "n", "s"), lines.where("sketch IS NOT NULL").select("hash", "sketch"))
+    links = similar(lines.select(F.explode("keys").alias("key"), "hash", "n"), lines.where("sketch IS NOT NULL").select("hash", "sketch"))
     groups = components(links).withColumnRenamed("node", "hash")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "line")
     first = lines.groupBy("hash").agg(F.min(order).alias("first"), F.count("*").alias("times"))

@@ -54,7 +54,7 @@ def edited(own, seed, edits):
 
 
 def test_similar_lines_share_a_key():
-    """Of lines with as many words replaced as allowed, nearly all share a key; the signs rule none out."""
+    """Of lines with as many words replaced as allowed, nearly all share a key."""
     rarity = np.full(lines.CLASSES, 12.0)
     for n, least in ((10, 0.9), (20, 0.95), (30, 0.95), (60, 0.95), (400, 0.95)):
         met = []
@@ -64,8 +64,6 @@ def test_similar_lines_share_a_key():
             y = [f"new{seed}x{i}" if i in at else w for i, w in enumerate(x)]
             hashes, first, sizes = lines.hashed_words([" ".join(x).encode(), " ".join(y).encode()])
             met.append(np.intersect1d(*edits.block_keys(hashes, first, sizes, rarity, 20)).size > 0)
-            s = edits.signs(hashes, first)
-            assert edits._possible(sizes[:1], sizes[1:], s[:1], s[1:]).all()
         assert np.mean(met) >= least, n
 
 
