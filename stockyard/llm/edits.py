@@ -39,6 +39,19 @@ def word_classes(words: np.ndarray, n: int) -> np.ndarray:
     return (_mixed(words) >> np.uint64(65 - n.bit_length())).astype(np.int64)
 
 
+def signs(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each line its number of words, up to 32,767, in front of 48 bits that tell which words occur an odd number of times."""
+    odd = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(3)) % np.uint64(48), first)
+    return np.minimum(sizes, (1 << 15) - 1) << 48 | odd.view(np.int64)
+
+
+def _possible(s: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """Whether lines of these signs can be similar: an edit changes at most two bits, one if it changes the length."""
+    n, m = s >> 48, t >> 48
+    edits, apart = np.maximum(n, m) // WORDS_PER_EDIT, np.abs(n - m)
+    return np.bitwise_count((s ^ t) & ((1 << 48) - 1)) <= 2 * edits - apart
+
+
 def block_keys(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, rarity: np.ndarray, telling: float) -> list[np.ndarray]:
     """The keys of each line, for lines of hashed words.
 
@@ -97,10 +110,10 @@ def block_keys(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, rarity:
 def similar(index: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all lines reachable by steps from one line to a similar one.
 
-    ``index(key, hash, n)`` has a row for each key of each distinct line, with its number
-    of words; ``sketches(hash, sketch)`` has a character for each word. Both may repeat rows.
+    ``index(key, hash, signs)`` has a row for each key of each distinct line;
+    ``sketches(hash, sketch)`` has a character for each word. Both may repeat rows.
     """
-    found = index.repartition("key").sortWithinPartitions("key", "n", "hash").mapInPandas(_met, "key long, a long, b long").checkpoint()
+    found = index.repartition("key").sortWithinPartitions("key", "signs", "hash").mapInPandas(_met, "key long, a long, b long").checkpoint()
     pairs = found.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     wanted = found.select(F.explode(F.array("a", "b")).alias("hash")).where("hash IS NOT NULL").distinct()
     sketches = sketches.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.max("sketch").alias("sketch")).checkpoint()
@@ -142,9 +155,10 @@ def _whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``(key, a, b)`` for possible pairs; ``(key, a, null)`` for each line of a key that has too many of them."""
     for x in _whole(batches):
-        key, a, n = x["key"].to_numpy(), x["hash"].to_numpy(), x["n"].to_numpy()
+        key, a, s = x["key"].to_numpy(), x["hash"].to_numpy(), x["signs"].to_numpy()
         new = np.r_[True, (key[1:] != key[:-1]) | (a[1:] != a[:-1])]
-        key, a, n = key[new], a[new], n[new]
+        key, a, s = key[new], a[new], s[new]
+        n = s >> 48
         own = np.r_[0, (key[1:] != key[:-1]).cumsum()]
         crowded, partners = np.zeros(own[-1] + 1, bool), np.zeros(len(a), np.int32)
         i, d, left, right = np.arange(len(a)), 0, [a[:0]], [a[:0]]
@@ -153,11 +167,12 @@ def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             i = i[: np.searchsorted(i, len(a) - d)]
             # lines of a key are in order of length: one that is too long for another is followed by longer ones
             i = i[(own[i] == own[i + d]) & (n[i + d] - n[i] <= n[i + d] // WORDS_PER_EDIT)]
-            left.append(i)
-            right.append(i + d)
-            partners[i] += 1
-            if (full := partners[i] > PAIRED).any():
-                crowded[own[i[full]]] = True
+            near = i[_possible(s[i], s[i + d])]
+            left.append(near)
+            right.append(near + d)
+            partners[near] += 1
+            if (full := partners[near] > PAIRED).any():
+                crowded[own[near[full]]] = True
                 i = i[~crowded[own[i]]]
         left, right = np.concatenate(left), np.concatenate(right)
         alone = ~crowded[own[left]]
@@ -176,12 +191,15 @@ def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _reached(ids: np.ndarray, words: list[np.ndarray]) -> Iterator[pd.DataFrame]:
     """For each line in turn, the similar ones that no earlier line reached."""
     n = np.array([len(w) for w in words])
+    odd = np.stack([np.packbits(np.bincount(w & 127, minlength=128).astype(np.uint8) & 1).view(np.uint64) for w in words])
     left, edge = np.arange(len(ids)), []
     while len(left):
         if not edge:
             edge, left = [left[0]], left[1:]
         i = edge.pop()
-        near = left[np.abs(n[left] - n[i]) <= np.maximum(n[left], n[i]) // WORDS_PER_EDIT]
+        # an edit changes at most two of the words that occur an odd number of times, one if it changes the length
+        edits, apart = np.maximum(n[left], n[i]) // WORDS_PER_EDIT, np.abs(n[left] - n[i])
+        near = left[np.bitwise_count(odd[left] ^ odd[i]).sum(axis=1, dtype=np.int64) <= np.where(apart <= edits, 2 * edits - apart, -1)]
         near = near[_overlapping(words[i], [words[j] for j in near])]
         if n[i] > LONG:
             near = np.array([j for j in near if within(words[i], words[j])], np.int64)

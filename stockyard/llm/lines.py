@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
-from stockyard.llm.edits import block_keys, similar, word_classes
+from stockyard.llm.edits import block_keys, signs, similar, word_classes
 from stockyard.llm.rows import with_row
 from stockyard.llm.samples import sampled
 from stockyard.session import checkpoint_root, run_folder
@@ -90,9 +90,9 @@ def word_rarity(rows: DataFrame) -> np.ndarray:
 
 
 def line_table(rows: DataFrame) -> DataFrame:
-    """``(row, doc_id, line, longs, hash, n, keys, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
+    """``(row, doc_id, line, longs, hash, short, signs, keys, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
 
-    ``longs`` counts the long lines of the text. Only long lines have values after ``hash``, and of
+    ``longs`` counts the long lines of the text. Only long lines have values after ``short``, and of
     equal ones that a task reads mostly the first.
     """
     rarity = rows.sparkSession.sparkContext.broadcast(word_rarity(rows))
@@ -115,7 +115,7 @@ def line_table(rows: DataFrame) -> DataFrame:
             if held:
                 yield _table(held, rarity.value, telling, seen)
 
-    return rows.mapInPandas(found, "row struct<file:long,at:long>, doc_id long, line int, longs int, hash long, n int, keys array<long>, sketch string")
+    return rows.mapInPandas(found, "row struct<file:long,at:long>, doc_id long, line int, longs int, hash long, short boolean, signs long, keys array<long>, sketch string")
 
 
 def _table(held: list[tuple], rarity: np.ndarray, telling: float, seen: set[int]) -> pd.DataFrame:
@@ -126,15 +126,14 @@ def _table(held: list[tuple], rarity: np.ndarray, telling: float, seen: set[int]
     if len(seen) > SEEN:
         seen.clear()
     new = np.array([x not in seen and not seen.add(x) for x in hashes]) & long
-    out = out.assign(n=None, keys=None, sketch=None)
+    out = out.assign(short=~long, signs=None, keys=None, sketch=None)
     if new.any():
         words, first, sizes = hashed_words(list(text[new]))
-        own = {"n": sizes, "keys": block_keys(words, first, sizes, rarity, telling), "sketch": sketched(words, first, sizes)}
+        own = {"signs": signs(words, first, sizes), "keys": block_keys(words, first, sizes, rarity, telling), "sketch": sketched(words, first, sizes)}
         for name, values in own.items():
             column = np.full(len(out), None, object)
             column[new] = pd.Series(list(values), dtype=object).to_numpy()
             out[name] = column
-    out["n"] = out["n"].where(out["n"].notna(), np.where(long, 0, None))
     return out
 
 
@@ -149,14 +148,14 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     path = run_folder(spark, "lines")
     line_table(rows).write.parquet(path)
     lines = spark.read.parquet(path)  # later steps read few of its columns
-    links = similar(lines.select(F.explode("keys").alias("key"), "hash", "n"), lines.where("sketch IS NOT NULL").select("hash", "sketch"))
+    links = similar(lines.select(F.explode("keys").alias("key"), "hash", "signs"), lines.where("sketch IS NOT NULL").select("hash", "sketch"))
     groups = components(links).withColumnRenamed("node", "hash")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "line")
     first = lines.groupBy("hash").agg(F.min(order).alias("first"), F.count("*").alias("times"))
     placed = first.join(groups, "hash", "left").withColumn("root", F.coalesce("root", "hash")).checkpoint()
     kept = placed.groupBy("root").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
     again = placed.join(kept.drop("times"), "root").select("hash", "kept")  # other lines stay anyway
-    own = lines.select("row", "line", "longs", "hash", F.col("n").isNull().alias("short"))
+    own = lines.select("row", "line", "longs", "hash", "short")
     gone = own.join(again, "hash").where("row <> kept.row OR line <> kept.line").groupBy("row")
     gone = gone.agg(F.expr("collect_list(line) FILTER (WHERE NOT short)").alias("long"), F.expr("collect_list(line) FILTER (WHERE short)").alias("short"), F.first("longs").alias("longs"))
     return gone.select("row", F.when(F.size("long") == F.col("longs"), F.concat("long", "short")).otherwise(F.col("long")).alias("lines")).where("size(lines) > 0")
