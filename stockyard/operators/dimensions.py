@@ -108,15 +108,6 @@ def delivery_dim(raw_deliveries: DataFrame) -> DataFrame:
     return delivery_select(raw_deliveries).distinct()
 
 
-# Cleaned rows of each dimension before deduplication, keeping every raw row
-# (deliveries with a NULL raw date included) plus the raw columns asked for.
-DIMENSION_SELECTS = {
-    "order_dim": order_select,
-    "customer_dim": customer_select,
-    "delivery_dim": lambda raw, keep=(): delivery_select(raw, keep_missing_dates=True, keep=keep),
-    "product_dim": product_select,
-}
-
 DIMENSION_BUILDS = {
     "order_dim": ("raw_orders", order_dim),
     "customer_dim": ("raw_customers", customer_dim),

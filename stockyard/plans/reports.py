@@ -16,6 +16,7 @@ from stockyard.operators import approx as X
 from stockyard.operators import quality as Q
 from stockyard.operators.baskets import product_affinity as bought_together
 from stockyard.operators.completeness import sales_completeness as completeness
+from stockyard.operators.history import sales_as_of_ship_date as as_of_ship_date
 from stockyard.operators.prediction import late_delivery_model as late_model
 from stockyard.operators.prediction import score_deliveries
 from stockyard.operators.segmentation import customer_rfm_clusters as customer_segments
@@ -111,6 +112,12 @@ def sales_completeness(spark: SparkSession, root: str) -> DataFrame:
     return completeness(RawZone.read(spark, root)).select("ship_month", "as_of_month", "orders", "gross_sales", "final_share")
 
 
+def sales_as_of_ship_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line once, with its customer's segment and address as they stood when it shipped."""
+    raw = RawZone.read(spark, root)
+    return as_of_ship_date(raw.orders, raw.customers, raw.deliveries)
+
+
 def shipping_days_trend(spark: SparkSession, root: str) -> DataFrame:
     return A.shipping_days_trend(Star.read(spark, root).delivery_dim)
 
