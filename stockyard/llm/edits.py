@@ -21,7 +21,7 @@ WORDS_PER_EDIT = 10
 #: Lines of up to so many words, of a class between two of them, have the same number of blocks.
 CLASSES = (10 * 1.5 ** np.arange(1, 60)).astype(np.int64)
 #: A line is paired with up to so many others of a block; where one has more, the block's lines are compared until they are linked.
-PAIRED = 16
+PAIRED = 128
 #: Cells of the distance tables that are filled together, and words from which on a pair is compared along its diagonals.
 CELLS, LONG = 1 << 22, 4_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
