@@ -67,13 +67,13 @@ def test_similar_lines_share_a_key():
         assert np.mean(met) >= least, n
 
 
-def test_edit_distance(monkeypatch):
+def test_edit_distance():
     """The table of distances and the walk along its diagonals agree with the plain distance."""
     for seed in range(400):
         x = words(seed, 1 + seed % 90, 20 if seed % 2 else 5000)
         y = edited(x, seed, int(np.random.default_rng(seed).integers(len(x) // 10 + 3))) or ["none"]
-        hashes, first, sizes = lines.hashed_words([" ".join(x).encode(), " ".join(y).encode()])
-        a, b = (edits._words(s) for s in lines.sketched(hashes, first, sizes))
+        number = {w: i for i, w in enumerate(dict.fromkeys(x + y))}
+        a, b = (np.array([number[w] for w in own], np.uint32) for own in (x, y))
         d = distance(x, y)
         assert edits.distances(a, [b, a]).tolist() == [d, 0]
         assert edits.within(a, b) == (d <= max(len(x), len(y)) // 10)
