@@ -344,8 +344,12 @@ def discount_band_margin(sales_view: DataFrame) -> DataFrame:
 # Trends ------------------------------------------------------------------------------
 
 
-def sales_trend(sales_view: DataFrame) -> DataFrame:
-    per = sales_view.groupBy("ship_month").agg(
+def sales_trend(sales_view: DataFrame, period: str = "month") -> DataFrame:
+    """Sales by the first day of each ``period`` of the ship date, in ``ship_<period>``: week, month, quarter or year."""
+    if period not in ("week", "month", "quarter", "year"):
+        raise ValueError(f"not a period: {period}")
+    start = F.col("ship_month") if period == "month" else F.trunc("shipping_date", period)
+    per = sales_view.groupBy(start.alias(f"ship_{period}")).agg(
         F.count_distinct("order_id").alias("orders"),
         _gross().alias("gross_sales"),
         F.sum("net_profit").alias("net_profit"),

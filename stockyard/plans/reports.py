@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.operators import analytics as A
 from stockyard.operators import approx as X
 from stockyard.operators import quality as Q
+from stockyard.operators.anomalies import order_anomaly_scores as anomaly_scores
 from stockyard.operators.baskets import product_affinity as bought_together
 from stockyard.operators.completeness import sales_completeness as completeness
+from stockyard.operators.forecast import demand_forecast as forecast_demand
 from stockyard.operators.history import sales_as_of_ship_date as as_of_ship_date
+from stockyard.operators.lifetime_value import customer_lifetime_value as lifetime_value
+from stockyard.operators.patterns import late_delivery_patterns as late_patterns
 from stockyard.operators.prediction import late_delivery_model as late_model
 from stockyard.operators.prediction import score_deliveries
 from stockyard.operators.segmentation import customer_rfm_clusters as customer_segments
@@ -103,8 +107,8 @@ def margin_by_order_size(spark: SparkSession, root: str) -> DataFrame:
     return A.margin_by_order_size(Star.read(spark, root).sales_view())
 
 
-def sales_trend(spark: SparkSession, root: str) -> DataFrame:
-    return A.sales_trend(Star.read(spark, root).sales_view())
+def sales_trend(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
+    return A.sales_trend(Star.read(spark, root).sales_view(), period)
 
 
 def sales_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -306,3 +310,24 @@ def late_delivery_scores(spark: SparkSession, root: str, records: DataFrame, mod
 def late_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
     star = Star.read(spark, root)
     return A.late_rate_by_state(star.delivery_dim, star.sales, star.customer_dim)
+
+
+def late_delivery_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of mode, segment, category, size and quarter that run late more often than simpler ones."""
+    star = Star.read(spark, root)
+    return late_patterns(star.delivery_view, star.sales_view())
+
+
+def demand_forecast(spark: SparkSession, root: str, months: int = 6) -> DataFrame:
+    """Units that each product category is expected to sell in the coming months."""
+    return forecast_demand(Star.read(spark, root).sales_view(), months)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """What each customer is expected to buy in the coming months."""
+    return lifetime_value(Star.read(spark, root).sales_view(), months)
+
+
+def order_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line with how unlike the other lines of its product it is, and in what."""
+    return anomaly_scores(Star.read(spark, root).order_dim)
