@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import cleaning as C
 from stockyard.schemas import FACT_COLUMNS, GRAIN
+from stockyard.session import run_folder
 
 _ORDER_KEY = ("order_id", "order_customer_id", "order_product_id", "payment_type", "order_status")
 
@@ -90,11 +91,15 @@ def star_join(orders: DataFrame, customers: DataFrame, products: DataFrame, deli
 
 def aggregate_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The sales fact without its surrogate key: one row per grain group."""
-    j = star_join(orders, customers, products, deliveries)
+    return with_measures(star_join(orders, customers, products, deliveries)).select(*[c for c in FACT_COLUMNS if c != "fact_id"])
+
+
+def with_measures(j: DataFrame) -> DataFrame:
+    """The fact's measures from the sums and row counts of ``star_join``; ``fact_id`` stays if there is one."""
     m = (F.col("_cn") * F.col("_pn") * F.col("_dn")).cast("bigint")
     qty = (F.col("_qty") * m).cast("bigint")
     return j.select(
-        *[F.col(c) for c in GRAIN],
+        *[F.col(c) for c in ("fact_id", *GRAIN) if c in j.columns],
         qty.alias("total_order_quantity"),
         (F.col("_sales") * m).cast("decimal(38,2)").alias("total_sales"),
         (F.col("_discount") * m).cast("decimal(38,6)").alias("total_discount_amount"),
@@ -102,7 +107,7 @@ def aggregate_sales(orders: DataFrame, customers: DataFrame, products: DataFrame
         (F.col("_rate_sum") / F.col("_lines")).cast("double").alias("avg_discount_rate"),
         (F.col("_profit_sum") / F.col("_lines")).cast("double").alias("avg_profit_ratio"),
         C.order_size(qty).alias("order_size_category"),
-    ).select(*[c for c in FACT_COLUMNS if c != "fact_id"])
+    )
 
 
 def with_surrogate_key(df: DataFrame, order_by: list[str], name: str = "fact_id") -> DataFrame:
@@ -111,22 +116,17 @@ def with_surrogate_key(df: DataFrame, order_by: list[str], name: str = "fact_id"
     A global window would move every row into one task. Instead rows are
     range-partitioned on the sort key and sorted within each partition; the
     position inside a partition comes from ``monotonically_increasing_id``
-    and is pinned with a reliable checkpoint, so both reads see the same
-    numbering. Per-partition counts (one row per partition, a bound known
+    and is pinned by storing the rows, so both reads see the same
+    numbering. Sorted rows take far less room in Parquet than in a checkpoint,
+    and the count reads one column of them. Per-partition counts (one row per partition, a bound known
     in advance) give running offsets, broadcast back to every partition.
     The sort key must identify rows for the numbering to be unique per row.
     """
-    from stockyard.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in order_by]
-    tagged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    located = tagged.select(
+    path = run_folder(df.sparkSession, "numbered")
+    tagged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
+    tagged.write.parquet(path)
+    located = df.sparkSession.read.parquet(path).select(
         "*",
         F.shiftright("_row", 33).alias("_part"),
         F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
@@ -146,6 +146,9 @@ def with_surrogate_key(df: DataFrame, order_by: list[str], name: str = "fact_id"
 
 
 def fact_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The sales fact with a gapless ``fact_id`` in grain order."""
-    agg = aggregate_sales(orders, customers, products, deliveries)
-    return with_surrogate_key(agg, list(GRAIN)).select(*FACT_COLUMNS)
+    """The sales fact with a gapless ``fact_id`` in grain order.
+
+    Rows are numbered before their measures are worked out, since sums and counts are smaller to move and store.
+    """
+    joined = star_join(orders, customers, products, deliveries)
+    return with_measures(with_surrogate_key(joined, list(GRAIN))).select(*FACT_COLUMNS)

@@ -2,8 +2,8 @@
 
 Reports share one object so that each dimension, the fact and the views
 are declared once per query plan. Nothing runs until an action, except
-numbering the fact (``fact``), which pins its row positions with a
-checkpoint; reports that do not show ``fact_id`` use ``sales`` instead and
+numbering the fact (``fact``), which stores its rows to pin their
+positions; reports that do not show ``fact_id`` use ``sales`` instead and
 skip that step. A stored warehouse has its fact already, so its reports
 read it and join nothing to rebuild it.
 """

@@ -1,10 +1,13 @@
 """Properties of the fact and views on the shared test tables."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from stockyard.operators.star import Star
+from stockyard.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +66,14 @@ def test_fact_plan_has_no_aggregate_after_the_joins(star):
     plan = star.sales._jdf.queryExecution().optimizedPlan().toString()
     above, *below = plan.split("Join")
     assert len(below) == 3 and "Aggregate" not in above
+
+
+def test_numbering_stores_rows_compactly(spark, star):
+    root = checkpoint_root(spark).removeprefix("file:")
+
+    def stored() -> int:
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+    before = stored()
+    fact = Star(star.order_dim, star.customer_dim, star.product_dim, star.delivery_dim).fact
+    assert 0 < stored() - before < 60 * fact.count()
