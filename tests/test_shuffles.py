@@ -6,6 +6,7 @@ from stockyard.operators import analytics
 from stockyard.operators.star import Star
 from stockyard.schemas import RAW_SCHEMAS, RAW_TABLES, with_landing
 from stockyard.sources.tables import RawZone
+from stockyard.streaming.incremental import _added_rows
 
 
 def _exchanges(df) -> list[str]:
@@ -31,3 +32,10 @@ def test_cube_moves_no_orders_after_spreading_them_over_the_filters(spark):
     moved = _exchanges(analytics.dashboard_cube(view, star.delivery_dim))
     assert not [keys for keys in moved if "ship_year" in keys and "order_id" in keys]
     assert [keys for keys in moved if "ship_year" in keys] == ["filters, ship_year, ship_quarter, shipping_mode, category_name"]
+
+
+def test_added_rows_are_found_in_one_move_by_id(spark):
+    new = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, None), (2, None)], "id long, name string")
+    added = _added_rows(new, spark.createDataFrame([(1, "a"), (1, None), (3, "c")], "id long, name string"), "id")
+    assert _exchanges(added) == ["id"]
+    assert [tuple(r) for r in added.collect()] == [(2, None)]
