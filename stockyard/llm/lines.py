@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from stockyard.llm.components import components
 from stockyard.llm.edits import block_keys, signs, similar, word_classes
 from stockyard.llm.rows import with_row
-from stockyard.llm.samples import sampled
 from stockyard.session import checkpoint_root, run_folder
 
 #: Shorter lines are compared as a whole only, and stay beside longer ones.
@@ -31,20 +30,25 @@ _SPACE = bytes(c if c == 10 or c > 127 or chr(c).isalnum() else 32 for c in rang
 #: A word's hash is a polynomial in an odd number, with a random coefficient for each byte.
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _BYTES = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64)
-#: Documents that tell which words are common, and the classes of words that are counted there.
-SAMPLE, CLASSES = 2_000, 1 << 18
+#: Classes of words that are counted to tell which words are common.
+CLASSES = 1 << 18
 #: Bytes of text that are fingerprinted at once.
 CHUNK = 1 << 20
 #: Lines that a task remembers, so that it describes a repeated one once.
 SEEN = 1 << 20
 
 
-def line_words(text: str | None) -> list[list[bytes]]:
-    """The words of each line of a text, in lower case without ASCII punctuation."""
+def _spaced(text: str | None) -> bytes:
+    """A text in lower case without ASCII punctuation, where spaces and line breaks separate words."""
     text = (text or "").lower()
     if not text.isascii():
         text = _UNSPACED.sub(r" \1 ", text)
-    return [line.split() for line in text.encode("utf-8", "replace").translate(_SPACE).split(b"\n")]
+    return text.encode("utf-8", "replace").translate(_SPACE)
+
+
+def line_words(text: str | None) -> list[list[bytes]]:
+    """The words of each line of a text, in lower case without ASCII punctuation."""
+    return [line.split() for line in _spaced(text).split(b"\n")]
 
 
 def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -74,21 +78,37 @@ def sketched(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> list[st
 
 
 def word_rarity(rows: DataFrame) -> np.ndarray:
-    """How many bits of information a word carries, for each class of words, judged by a sample of ``rows(row, text)``."""
+    """How many bits of information a word carries, for each class of words, counted over all texts of ``rows(text)``."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(CLASSES, np.int64)
         for x in batches:
+            held, size = [], 0
             for text in x["text"]:
-                if own := [b" ".join(words) for words in line_words(text) if words]:
-                    classes, n = np.unique(word_classes(hashed_words(own)[0], CLASSES), return_counts=True)
-                    yield pd.DataFrame({"class": classes, "n": n})
-
-    found = sampled(rows, "row", SAMPLE).select("text").mapInPandas(counted, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
+                held.append(_spaced(text))
+                size += len(held[-1])
+                if size > CHUNK:
+                    n += _class_counts(held)
+                    held, size = [], 0
+            n += _class_counts(held)
+        found = np.flatnonzero(n)
+        yield pd.DataFrame({"class": found, "n": n[found]})
+
+    found = rows.select("text").mapInPandas(counted, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
     n = np.ones(CLASSES)
     n[found["class"].to_numpy(np.int64)] = found["n"].to_numpy(float)
     return np.log2(max(2.0, found["n"].sum()) / n).clip(max=np.log2(CLASSES))
 
 
+def _class_counts(texts: list[bytes]) -> np.ndarray:
+    """How many words of each class the texts hold."""
+    text = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+    gaps = np.flatnonzero((text == 32) | (text == 10))
+    starts, ends = gaps[:-1] + 1, gaps[1:]
+    own = ends > starts
+    return np.bincount(word_classes(word_hashes(text, starts[own], ends[own]), CLASSES), minlength=CLASSES)
+
+
 def line_table(rows: DataFrame) -> DataFrame:
     """``(row, doc_id, line, longs, hash, short, signs, keys, sketch)`` for each line of ``rows(row, doc_id, text)`` that has words.
 

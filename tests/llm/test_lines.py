@@ -53,6 +53,14 @@ def edited(own, seed, edits):
     return own
 
 
+def test_rarity_counts_every_text(spark):
+    texts = ["Common\ncommon."] * 2997 + ["rare, common"] * 3
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    rarity = lines.word_rarity(rows)
+    told = rarity[edits.word_classes(lines.hashed_words([b"rare common"])[0], lines.CLASSES)]
+    assert told == pytest.approx(np.log2([6000 / 3, 6000 / 5997]))
+
+
 def test_similar_lines_share_a_key():
     """Of lines with as many words replaced as allowed, nearly all share a key."""
     rarity = np.full(lines.CLASSES, 12.0)
